@@ -28,9 +28,13 @@ from cograph.operators.ordering import global_positions
 from cograph.storage import StateRing, materialize
 
 
-def initial_labels(edges: DataFrame) -> DataFrame:
-    """Every vertex labelled with its own id: ``(id, label)``."""
-    return graph_vertices(edges).select("id", F.col("id").alias("label"))
+def initial_labels(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
+    """Every vertex labelled with its own id: ``(id, label)``.
+
+    Vertices are the edge endpoints unless ``vertices (id)`` is given.
+    """
+    v = graph_vertices(edges) if vertices is None else vertices.select("id")
+    return v.select("id", F.col("id").alias("label"))
 
 
 def label_votes(edges: DataFrame, labels: DataFrame, vote: str = "cnt") -> DataFrame:
@@ -76,14 +80,19 @@ def _prepare(edges: DataFrame, vote: str) -> DataFrame:
     return materialize(edges.select("src", "dst", vote))
 
 
-def lpa_sync(edges: DataFrame, max_iterations: int = 15, vote: str = "cnt", labels: DataFrame | None = None) -> DataFrame:
+def lpa_sync(
+    edges: DataFrame,
+    max_iterations: int = 15,
+    vote: str = "cnt",
+    vertices: DataFrame | None = None,
+) -> DataFrame:
     """Synchronous propagation from own-id labels, at most ``max_iterations`` rounds.
 
     Stops early at a round that changes nothing (the result is the same).
     Labels may oscillate with period 2, so the parity of the cap matters.
     """
     e = _prepare(edges, vote)
-    start = labels if labels is not None else initial_labels(e)
+    start = initial_labels(e, vertices)
     ring = StateRing(edges.sparkSession, "lpa-sync", keep=2)
     return _label_history_sync(e, start, max_iterations, vote, ring, stop_early=True)[-1]
 
@@ -93,6 +102,7 @@ def label_history(
     mode: str = "sync",
     rounds: int | None = None,
     vote: str = "cnt",
+    vertices: DataFrame | None = None,
 ) -> DataFrame:
     """Every round's labels, round 0 included: ``(round, id, label)``.
 
@@ -104,9 +114,9 @@ def label_history(
     e = _prepare(edges, vote)
     ring = StateRing(spark, f"lpa-history-{mode}", keep=None)
     if mode == "sync":
-        hist = _label_history_sync(e, initial_labels(e), rounds or 15, vote, ring, stop_early=True)
+        hist = _label_history_sync(e, initial_labels(e, vertices), rounds or 15, vote, ring, stop_early=True)
     elif mode == "async":
-        hist = _async_rounds(e, rounds or 10, vote, ring)
+        hist = _async_rounds(e, rounds or 10, vote, ring, vertices)
     else:
         raise ValueError(f"unknown mode {mode!r}")
     out = None
@@ -116,9 +126,10 @@ def label_history(
     return out
 
 
-def ordinal_labels(edges: DataFrame) -> DataFrame:
+def ordinal_labels(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Each vertex labelled with its 1-based position in ascending id order."""
-    return global_positions(graph_vertices(edges), [F.col("id").asc()], "label").select("id", "label")
+    v = graph_vertices(edges) if vertices is None else vertices.select("id")
+    return global_positions(v, [F.col("id").asc()], "label").select("id", "label")
 
 
 def _async_round(edges: DataFrame, old: DataFrame, vote: str, ring: StateRing, tag: str) -> DataFrame:
@@ -152,8 +163,10 @@ def _async_round(edges: DataFrame, old: DataFrame, vote: str, ring: StateRing, t
         guess = nxt
 
 
-def _async_rounds(edges: DataFrame, rounds: int, vote: str, ring: StateRing) -> list[DataFrame]:
-    hist = [ring.put(ordinal_labels(edges), "round-0")]
+def _async_rounds(
+    edges: DataFrame, rounds: int, vote: str, ring: StateRing, vertices: DataFrame | None = None
+) -> list[DataFrame]:
+    hist = [ring.put(ordinal_labels(edges, vertices), "round-0")]
     settled = False
     inner = StateRing(edges.sparkSession, "lpa-async-inner", keep=3)
     for r in range(1, rounds + 1):
@@ -167,7 +180,9 @@ def _async_rounds(edges: DataFrame, rounds: int, vote: str, ring: StateRing) ->
     return hist
 
 
-def lpa_async(edges: DataFrame, iterations: int = 10, vote: str = "cnt") -> DataFrame:
+def lpa_async(
+    edges: DataFrame, iterations: int = 10, vote: str = "cnt", vertices: DataFrame | None = None
+) -> DataFrame:
     """Asynchronous in-place propagation over ordinal labels: ``(id, label bigint)``.
 
     The result does not depend on partitioning: each round equals one
@@ -175,7 +190,7 @@ def lpa_async(edges: DataFrame, iterations: int = 10, vote: str = "cnt") -> Data
     """
     e = _prepare(edges, vote)
     ring = StateRing(edges.sparkSession, "lpa-async", keep=2)
-    return _async_rounds(e, iterations, vote, ring)[-1]
+    return _async_rounds(e, iterations, vote, ring, vertices)[-1]
 
 
 def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -127,12 +127,14 @@ def rank_order_changes(before: DataFrame, after: DataFrame, key=None) -> DataFra
     return old.join(new, on="id").where(F.col("old_pos") != F.col("new_pos"))
 
 
-def _iterate_until_stable(e, v, scores, step_fn, key_fn, max_iterations, ring):
+def _iterate_until_stable(e, v, scores, step_fn, key_fn, max_iterations, ring, on_step=None):
     """Run ``step_fn`` until the order repeats; returns ``(scores of step k-1, k)``."""
     prev = ring.put(scores, "step-0")
     prev_pos = score_positions(prev, key_fn("score"), "pos").select("id", "pos")
     for k in range(1, max_iterations + 1):
         cur = ring.put(step_fn(prev), f"step-{k}")
+        if on_step is not None:
+            on_step(k, cur)
         cur_pos = score_positions(cur, key_fn("score"), "pos").select("id", "pos")
         moved = prev_pos.join(cur_pos.withColumnRenamed("pos", "new_pos"), on="id").where(
             F.col("pos") != F.col("new_pos")
@@ -149,6 +151,7 @@ def pagerank_until_stable(
     max_iterations: int = 100,
     damping: float = DAMPING,
     vertices: DataFrame | None = None,
+    on_step=None,
 ) -> DataFrame:
     """Step until the ranking order repeats: ``(id, score, iterations)``.
 
@@ -162,7 +165,7 @@ def pagerank_until_stable(
     ring = StateRing(spark, "pagerank-stable", keep=3)
     start = v.select("id", F.lit(1.0).alias("score"))
     scores, k = _iterate_until_stable(
-        e, v, start, lambda s: pagerank_step(e, s, v, damping), order_key, max_iterations, ring
+        e, v, start, lambda s: pagerank_step(e, s, v, damping), order_key, max_iterations, ring, on_step
     )
     return scores.select("id", "score", F.lit(k).cast("int").alias("iterations"))
 

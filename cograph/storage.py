@@ -10,6 +10,7 @@ re-running the whole lineage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +20,23 @@ OUTPUT_KEY = "cograph.output.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error if none is set."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster the folder must be set (``spark.checkpoint.dir``). A local
+    session, whose executors all share one machine, gets a fresh scratch
+    folder when none is set.
+    """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            f"{CHECKPOINT_KEY} is not set: iterative jobs need a shared folder "
-            "to cut lineage; set it on the session"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                f"{CHECKPOINT_KEY} is not set: iterative jobs need a shared folder "
+                "to cut lineage; set it on the session"
+            )
+        root = tempfile.mkdtemp(prefix="cograph-checkpoints-")
+        spark.conf.set(CHECKPOINT_KEY, root)
     return root.rstrip("/")
 
 
