@@ -236,7 +236,7 @@ def pagerank_converged(
     q = damping * float(m)
     if q >= 1.0:
         raise ValueError("out-weights sum above 1/damping: the step is not a contraction")
-    target = (1.0 - damping) * rel_error * 0.01
+    target = (1.0 - damping) * rel_error * 0.5
     ring = StateRing(spark, "pagerank-converged", keep=6)
 
     def step(s):
