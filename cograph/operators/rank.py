@@ -216,6 +216,7 @@ def pagerank_converged(
     damping: float = DAMPING,
     max_iterations: int = 1000,
     vertices: DataFrame | None = None,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Scores of the fixed point of the step equation, within ``rel_error``.
 
@@ -228,7 +229,8 @@ def pagerank_converged(
     Every eighth step the two-step extrapolation
     ``r_k + d^2 / (1 - d^2) * (r_k - r_(k-2))``, which removes the slowest
     error modes (eigenvalues +d and -d), is tried and kept only if its own
-    residual is smaller.
+    residual is smaller. ``initial (id, score)`` warm-starts the iteration
+    (vertices it lacks start at 1.0).
     """
     spark = edges.sparkSession
     e, v = _prepare(edges, vertices)
@@ -246,7 +248,13 @@ def pagerank_converged(
         d = a.join(b.withColumnRenamed("score", "_b"), on="id").agg(F.sum(F.abs(F.col("score") - F.col("_b"))))
         return float(d.first()[0] or 0.0)
 
-    hist = [ring.put(v.select("id", F.lit(1.0).alias("score")), "step-0")]
+    start = v.select("id", F.lit(1.0).alias("score"))
+    if initial is not None:
+        # A warm start from earlier scores; the error bound holds from any start.
+        start = v.join(initial.select("id", F.col("score").alias("_s")), on="id", how="left").select(
+            "id", F.coalesce("_s", F.lit(1.0)).alias("score")
+        )
+    hist = [ring.put(start, "step-0")]
     for k in range(1, max_iterations + 1):
         cur = ring.put(step(hist[-1]), f"step-{k}")
         res = l1(cur, hist[-1])
