@@ -48,32 +48,50 @@ CORPUS_SCHEMA = T.StructType([
 ])
 
 
+def number_file_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, the 1-based line number of each row within its file.
+
+    ``lines`` carries ``file_path``, ``_block`` (the start offset of the file
+    split the row was read from) and ``_mid`` (``monotonically_increasing_id``
+    taken right after the scan, so it rises with line order inside a split).
+    Each split's first id and line count form a table with one row per
+    split; a window over a file's splits (a few per file, never its lines)
+    turns the counts into offsets, and a join adds them back.
+    """
+    splits = lines.groupBy("file_path", "_block").agg(
+        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (
+        lines.join(splits.select("file_path", "_block", "_first", "_offset"), on=["file_path", "_block"])
+        .withColumn("line_no", (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long"))
+        .drop("_block", "_mid", "_first", "_offset")
+    )
+
+
 def read_corpus(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Scan a folder of UTF-8 text files by line.
 
-    Returns ``(source, file_path, line_no, text)``. Line numbers come from the
-    position of each line inside its file, so every file is read as a whole
-    (``wholetext``) and split on LF; CR before an LF is removed as in
-    :func:`corpus_lines`. Paths are decoded from Spark's percent-encoding
-    while a literal ``+`` is kept.
+    Returns ``(source, file_path, line_no, text)``. Lines end at LF only, so a
+    CR of a CRLF file stays on the line and is then removed as in
+    :func:`corpus_lines`. Files are split across tasks like any text scan;
+    line numbers are restored by :func:`number_file_lines`. Paths are decoded
+    from Spark's percent-encoding while a literal ``+`` is kept.
     """
     raw = (
         spark.read.option("recursiveFileLookup", str(recursive).lower())
-        .option("wholetext", "true")
-        .text(path)
+        .text(path, lineSep="\n")
         .select(
-            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-            .alias("file_path"),
-            "value",
+            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_mid"),
+            F.col("value").alias("text"),
         )
     )
-    lines = raw.select(
-        "file_path",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "text"),
-    )
-    return lines.select(
+    return number_file_lines(raw).select(
         source_name("file_path").alias("source"),
         "file_path",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
+        "line_no",
         strip_one_cr("text").alias("text"),
     )
