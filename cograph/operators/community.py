@@ -48,18 +48,24 @@ def label_votes(edges: DataFrame, labels: DataFrame, vote: str = "cnt") -> DataF
     )
 
 
-def _winners(votes: DataFrame) -> DataFrame:
-    """Arg-max label per vertex, ties to the smallest label."""
-    best = F.min(F.struct(F.negative(F.col("votes")).alias("nv"), F.col("label").alias("label")))
-    return votes.groupBy("id").agg(best["label"].alias("new_label"))
+def _winners(votes: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Arg-max label per vertex, ties to the smallest label: ``(id, label)``.
+
+    With ``labels``, every vertex also enters with its current label at a
+    vote below any real vote (votes are never negative), so a vertex without
+    out-edges keeps its label; one aggregate replaces a join.
+    """
+    votes = votes.select("id", "label", F.negative(F.col("votes")).alias("nv"))
+    if labels is not None:
+        keep = labels.select("id", "label", F.lit(1).cast(votes.schema["nv"].dataType).alias("nv"))
+        votes = votes.unionByName(keep)
+    best = F.min(F.struct(F.col("nv"), F.col("label").alias("label")))
+    return votes.groupBy("id").agg(best["label"].alias("label"))
 
 
 def lpa_step(edges: DataFrame, labels: DataFrame, vote: str = "cnt") -> DataFrame:
     """One synchronous round: ``(id, label)`` for every vertex of ``labels``."""
-    won = _winners(label_votes(edges, labels, vote))
-    return labels.join(won, on="id", how="left").select(
-        "id", F.coalesce(F.col("new_label"), F.col("label")).alias("label")
-    )
+    return _winners(label_votes(edges, labels, vote), labels)
 
 
 def _label_history_sync(edges, labels, rounds, vote, ring, stop_early):
@@ -151,13 +157,7 @@ def _async_round(edges: DataFrame, old: DataFrame, vote: str, ring: StateRing, t
             )
         )
         votes = seen.groupBy("id", "label").agg(F.sum("_v").alias("votes"))
-        won = _winners(votes)
-        nxt = ring.put(
-            old.join(won, on="id", how="left").select(
-                "id", F.coalesce(F.col("new_label"), F.col("label")).alias("label")
-            ),
-            f"{tag}-inner-{step}",
-        )
+        nxt = ring.put(_winners(votes, old), f"{tag}-inner-{step}")
         if label_changes(guess, nxt).isEmpty():
             return nxt
         guess = nxt

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from cograph.storage import materialize
 
 _INDEX_BITS = 33
+# Rows one task numbers at most; larger inputs are range-partitioned.
+ROWS_PER_TASK = 1_000_000
 
 
 def global_positions(
@@ -24,14 +26,25 @@ def global_positions(
     order: list[Column],
     name: str = "position",
     partitions: int | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
 
     ``order`` must be a total order (break ties with a key), otherwise tied
-    rows get an arbitrary but consistent sequence.
+    rows get an arbitrary but consistent sequence. ``rows``, when the caller
+    knows the row count, sizes the range partitions to at most
+    ``ROWS_PER_TASK`` rows each; an input within that bound is numbered by a
+    single sorted task, with no sampling and no count pass.
     """
     spark = df.sparkSession
+    if partitions is None and rows is not None:
+        partitions = max(1, -(-rows // ROWS_PER_TASK))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n == 1:
+        numbered = df.repartition(1).sortWithinPartitions(*order).withColumn(
+            name, (F.monotonically_increasing_id() + 1).cast("long")
+        )
+        return materialize(numbered)
     tagged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

@@ -109,10 +109,13 @@ def order_key(score: str | Column = "score", decimals: int = 9) -> Column:
     return F.round(s, decimals)
 
 
-def score_positions(scores: DataFrame, key: Column | None = None, name: str = "pos") -> DataFrame:
+def score_positions(
+    scores: DataFrame, key: Column | None = None, name: str = "pos", rows: int | None = None
+) -> DataFrame:
     """Position of every vertex in ascending ``(key, id)`` order: ``(id, score, pos)``."""
     k = order_key() if key is None else key
-    return global_positions(scores.withColumn("_k", k), [F.col("_k").asc(), F.col("id").asc()], name).drop("_k")
+    ordered = [F.col("_k").asc(), F.col("id").asc()]
+    return global_positions(scores.withColumn("_k", k), ordered, name, rows=rows).drop("_k")
 
 
 def rank_order_changes(before: DataFrame, after: DataFrame, key=None) -> DataFrame:
@@ -129,13 +132,14 @@ def rank_order_changes(before: DataFrame, after: DataFrame, key=None) -> DataFra
 
 def _iterate_until_stable(e, v, scores, step_fn, key_fn, max_iterations, ring, on_step=None):
     """Run ``step_fn`` until the order repeats; returns ``(scores of step k-1, k)``."""
+    n = v.count()
     prev = ring.put(scores, "step-0")
-    prev_pos = score_positions(prev, key_fn("score"), "pos").select("id", "pos")
+    prev_pos = score_positions(prev, key_fn("score"), "pos", rows=n).select("id", "pos")
     for k in range(1, max_iterations + 1):
         cur = ring.put(step_fn(prev), f"step-{k}")
         if on_step is not None:
             on_step(k, cur)
-        cur_pos = score_positions(cur, key_fn("score"), "pos").select("id", "pos")
+        cur_pos = score_positions(cur, key_fn("score"), "pos", rows=n).select("id", "pos")
         moved = prev_pos.join(cur_pos.withColumnRenamed("pos", "new_pos"), on="id").where(
             F.col("pos") != F.col("new_pos")
         )
