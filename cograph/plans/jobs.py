@@ -199,36 +199,60 @@ def communities_from_label_files_job(spark: SparkSession, tables_dir: str, out:
 
 # ---- the whole run ----------------------------------------------------------
 
-def corpus_graph_analysis_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Corpus and name list to a ranked, twice-clustered network, every file written.
-
-    Returns ``(id, score, sync_label, async_label)``: scores of PageRank until
-    the order repeats, labels of 15 synchronous and 10 asynchronous rounds.
+def analyze_corpus(lines: DataFrame, terms: DataFrame) -> dict[str, DataFrame]:
+    """Build the corpus graph once and derive the ranking and both community sets.
+
+    ``lines (source, file_path, line_no, text)`` are distinct corpus lines and
+    ``terms (term)`` the dictionary. Returns the named intermediate and final
+    tables: ``mentions`` (names sorted per line), ``counts``, ``graph``,
+    ``scores`` (PageRank until the order repeats), ``sync_history`` (rounds
+    0-15), ``async_history`` (rounds 0-10) and ``result`` with one row per
+    vertex ``(id, score, sync_label, async_label)``. Each table is written
+    once to the checkpoint folder, so later readers never recompute it.
     """
-    out = out or output_root(spark, "analysis")
-    lines = corpus_lines(read_table(spark, tables_dir, "book_lines"))
-    terms = _checked_terms(spark, tables_dir, "mentions")
     mentions = materialize(extract_mentions(lines, terms, order="sorted"))
-    textio.write_mentions(mentions, f"{out}/mentions", order="sorted")
     counts = materialize(cooccurrence_counts(mentions))
-    textio.write_pair_counts(counts, f"{out}/pair-counts")
     graph = materialize(normalize_weights(counts))
-    textio.write_adjacency(normalize_weights(counts, scale=4), f"{out}/graph")
     scores = materialize(rank.pagerank_until_stable(graph))
-    textio.write_ranking(rank.rank_vertices(scores.select("id", "score")), f"{out}/ranking")
     sync_hist = materialize(community.label_history(graph, mode="sync", rounds=15))
-    textio.write_labels(sync_hist, f"{out}/labels-sync", style="name")
     async_hist = materialize(community.label_history(graph, mode="async", rounds=10))
-    textio.write_labels(async_hist, f"{out}/labels-async", style="ordinal")
     sync = sync_hist.where(F.col("round") == 15).select("id", F.col("label").alias("sync_label"))
     asy = async_hist.where(F.col("round") == 10).select("id", F.col("label").alias("async_label"))
+    result = scores.select("id", "score").join(sync, on="id").join(asy, on="id")
+    return {
+        "mentions": mentions, "counts": counts, "graph": graph, "scores": scores,
+        "sync_history": sync_hist, "async_history": async_hist, "result": result,
+    }
+
+
+def corpus_graph_analysis_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Corpus and name list to a ranked, twice-clustered network, every file written.
+
+    Returns ``(id, score, sync_label, async_label)``: scores of PageRank until
+    the order repeats, labels of 15 synchronous and 10 asynchronous rounds.
+    Writes mentions per source (names sorted), pair counts, the four-decimal
+    graph, the ranking, every label round of both methods and both
+    community files; a name holding a format delimiter fails the job.
+    """
+    out = out or output_root(spark, "analysis")
+    lines = corpus_lines(read_table(spark, tables_dir, "book_lines"))
+    run = analyze_corpus(lines, _checked_terms(spark, tables_dir, "mentions"))
+    textio.write_mentions(run["mentions"], f"{out}/mentions", order="sorted")
+    textio.write_pair_counts(run["counts"], f"{out}/pair-counts")
+    textio.write_adjacency(normalize_weights(run["counts"], scale=4), f"{out}/graph")
+    textio.write_ranking(rank.rank_vertices(run["scores"].select("id", "score")), f"{out}/ranking")
+    textio.write_labels(run["sync_history"], f"{out}/labels-sync", style="name")
+    textio.write_labels(run["async_history"], f"{out}/labels-async", style="ordinal")
+    result = run["result"]
     textio.write_communities(
-        community.community_members(sync.withColumnRenamed("sync_label", "label")), f"{out}/communities-sync"
+        community.community_members(result.select("id", F.col("sync_label").alias("label"))),
+        f"{out}/communities-sync",
     )
     textio.write_communities(
-        community.community_members(asy.withColumnRenamed("async_label", "label")), f"{out}/communities-async"
+        community.community_members(result.select("id", F.col("async_label").alias("label"))),
+        f"{out}/communities-async",
     )
-    return scores.select("id", "score").join(sync, on="id").join(asy, on="id")
+    return result
 
 
 def corpus_graph_fixed_rounds_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -343,10 +367,7 @@ def viewer_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     graph = cq.corpus_graph(spark, tables_dir)
     scores = rank.pagerank_until_stable(graph)
     labels = community.lpa_async(graph)
-    nodes = scores.join(labels, on="id").select(
-        F.col("id").alias("Id"), F.col("id").alias("Label"), F.col("score").alias("Score"),
-        F.col("label").cast("long").alias("Community"),
-    )
+    nodes, _ = textio.viewer_tables(graph, scores, labels)
     textio.write_csv(nodes, out)
     return textio.read_csv(spark, out, NODE_SCHEMA)
 
@@ -354,9 +375,7 @@ def viewer_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def viewer_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edge CSV for a graph viewer: every weighted directed edge."""
     out = output_root(spark, "viewer-edges")
-    edges = cq.weighted_edges(spark, tables_dir).select(
-        F.col("src").alias("Source"), F.col("dst").alias("Target"), F.col("weight").alias("Weight")
-    )
+    _, edges = textio.viewer_tables(cq.weighted_edges(spark, tables_dir), None, None)
     textio.write_csv(edges, out)
     return textio.read_csv(spark, out, EDGE_SCHEMA)
 

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from cograph.functions.text import check_no_delimiter, fixed4
 from cograph.operators.ordering import global_positions
+from cograph.sources.parsers import Parsed, parse_adjacency_lines, parse_count_lines, parse_rank_lines
 
 
 def _write_text(df: DataFrame, value: Column, path: str, partition_by: str | None = None) -> None:
@@ -94,6 +95,14 @@ def write_pair_counts(counts: DataFrame, path: str) -> None:
     _write_text(counts.orderBy("src", "dst"), line, path)
 
 
+def read_pair_counts(spark: SparkSession, path: str) -> Parsed:
+    """Pair-count text back into ``(file_name, line_no, src, dst, cnt)``; bad lines set aside.
+
+    ``line_no`` numbers the lines in written order across all part files.
+    """
+    return parse_count_lines(number_lines(read_lines(spark, path), "line_no"))
+
+
 # ---- adjacency ------------------------------------------------------------
 
 def _entry_list(neighbors: Column, fmt: str) -> Column:
@@ -121,6 +130,11 @@ def write_adjacency(edges: DataFrame, path: str) -> None:
     _write_text(nested.orderBy("src"), line, path)
 
 
+def read_adjacency(spark: SparkSession, path: str) -> Parsed:
+    """Adjacency text back into edges ``(src, dst, weight, weight_exact)``; bad lines set aside."""
+    return parse_adjacency_lines(read_lines(spark, path))
+
+
 # ---- rank state -----------------------------------------------------------
 
 def plain_decimal(x: str | Column) -> Column:
@@ -150,6 +164,11 @@ def write_rank_state(scores: DataFrame, edges: DataFrame, path: str) -> None:
     _write_text(rows.orderBy("id"), line, path)
 
 
+def read_rank_state(spark: SparkSession, path: str, step: int) -> Parsed:
+    """Rank-state text back into ``(id, score, step, neighbors)``; bad lines set aside."""
+    return parse_rank_lines(read_lines(spark, path).withColumn("step", F.lit(step).cast("int")))
+
+
 # ---- ranking --------------------------------------------------------------
 
 def write_ranking(ranked: DataFrame, path: str) -> None:
@@ -219,6 +238,25 @@ def read_communities(spark: SparkSession, path: str, label_type: str = "string")
 
 # ---- viewer tables --------------------------------------------------------
 
+def viewer_tables(
+    edges: DataFrame, scores: DataFrame | None, labels: DataFrame | None
+) -> tuple[DataFrame | None, DataFrame]:
+    """Node and edge tables for a graph viewer.
+
+    Nodes ``(Id, Label, Score, Community)`` size entities by score and colour
+    them by an integer community label; edges ``(Source, Target, Weight)``.
+    Without scores and labels only the edge table is built.
+    """
+    nodes = None
+    if scores is not None and labels is not None:
+        nodes = scores.join(labels, on="id").select(
+            F.col("id").alias("Id"), F.col("id").alias("Label"), F.col("score").alias("Score"),
+            F.col("label").cast("long").alias("Community"),
+        )
+    links = edges.select(F.col("src").alias("Source"), F.col("dst").alias("Target"), F.col("weight").alias("Weight"))
+    return nodes, links
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header line; fields holding a comma or quote are quoted, quotes doubled."""
     df.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
