@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cograph.operators import rank
+from cograph.operators import community, rank
 from cograph.operators.graph import cooccurrence_counts, normalize_weights
 from cograph.operators.mentions import extract_mentions
 from cograph.functions.text import source_name, strip_one_cr
@@ -150,3 +150,35 @@ def latest_ranking(spark: SparkSession, ranking_output: str) -> DataFrame:
     log = spark.read.parquet(ranking_output)
     newest = log.agg(F.max("batch")).first()[0]
     return log.where(F.col("batch") == newest).select("id", "score")
+
+
+def community_refresh_stream(
+    rows: DataFrame,
+    terms: DataFrame,
+    counts_output: str,
+    labels_output: str,
+    checkpoint: str,
+    rounds: int = 15,
+    once: bool = True,
+) -> StreamingQuery:
+    """Keep synchronous label-propagation communities of the growing graph current.
+
+    After each micro-batch updates the pair counts, synchronous propagation
+    (own-name start, count votes, at most ``rounds`` rounds) runs on the
+    current graph and its labels are written as that batch's labels. The
+    result after the last batch equals a batch run on all lines.
+    """
+
+    def refresh(spark: SparkSession, batch_id: int) -> None:
+        counts = read_latest(spark, counts_output, ["src", "dst"])
+        labels = community.lpa_sync(counts, max_iterations=rounds)
+        labels.write.mode("overwrite").parquet(f"{labels_output}/batch={batch_id}")
+
+    return pair_count_stream(rows, terms, counts_output, checkpoint, once, after=refresh)
+
+
+def latest_labels(spark: SparkSession, labels_output: str) -> DataFrame:
+    """Labels of the newest refresh: ``(id, label)``."""
+    log = spark.read.parquet(labels_output)
+    newest = log.agg(F.max("batch")).first()[0]
+    return log.where(F.col("batch") == newest).select("id", "label")
