@@ -8,7 +8,7 @@ two-level hash aggregate (partial sums before the shuffle), so a hot pair
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cograph.functions.text import half_up_units
@@ -63,12 +63,12 @@ def normalize_weights(counts: DataFrame, scale: int | None = None) -> DataFrame:
 
     ``scale=None`` keeps full double precision; ``scale=4`` rounds the share
     half-up to four decimals in exact integer arithmetic, as the written
-    graph files carry it. Totals are a separate aggregate joined back, so a
-    hub's edges never have to sit in one window partition; the optimizer
-    broadcasts the totals when they are small.
+    graph files carry it. The total is a window sum over the source's
+    aggregated pairs, so the counts are computed once; a source's group
+    holds at most one row per other vertex.
     """
-    strength = vertex_strength(counts).withColumnRenamed("id", "src")
-    joined = counts.select("src", "dst", "cnt").join(strength, on="src")
+    total = F.sum("cnt").over(Window.partitionBy("src"))
+    joined = counts.select("src", "dst", "cnt").withColumn("strength", total)
     if scale is None:
         weight = F.col("cnt") / F.col("strength")
     elif scale == 4:

@@ -93,7 +93,9 @@ def _trie_column(text: Column, terms: list[str], spark) -> Column:
 
     if not terms:
         return F.array().cast(T.ArrayType(T.StringType()))
-    return tag(text)
+    # Declared nondeterministic only so the optimiser never copies the call
+    # into a later filter, which would tag every line twice.
+    return tag.asNondeterministic()(text)
 
 
 def _java_quote(term: str) -> str:
