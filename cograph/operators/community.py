@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cograph.operators.graph import graph_vertices
 from cograph.operators.ordering import global_positions
-from cograph.storage import StateRing, materialize
+from cograph.storage import StateRing, co_partitioned
 
 
 def initial_labels(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
@@ -83,7 +83,8 @@ def _label_history_sync(edges, labels, rounds, vote, ring, stop_early):
 
 
 def _prepare(edges: DataFrame, vote: str) -> DataFrame:
-    return materialize(edges.select("src", "dst", vote))
+    """Edges partitioned on ``dst``, the key every round joins the labels on."""
+    return co_partitioned(edges.select("src", "dst", vote), "dst")
 
 
 def lpa_sync(
@@ -100,7 +101,9 @@ def lpa_sync(
     e = _prepare(edges, vote)
     start = initial_labels(e, vertices)
     ring = StateRing(edges.sparkSession, "lpa-sync", keep=2)
-    return _label_history_sync(e, start, max_iterations, vote, ring, stop_early=True)[-1]
+    final = _label_history_sync(e, start, max_iterations, vote, ring, stop_early=True)[-1]
+    e.unpersist()
+    return final
 
 
 def label_history(
@@ -125,6 +128,7 @@ def label_history(
         hist = _async_rounds(e, rounds or 10, vote, ring, vertices)
     else:
         raise ValueError(f"unknown mode {mode!r}")
+    e.unpersist()
     out = None
     for r, df in enumerate(hist):
         tagged = df.select(F.lit(r).cast("int").alias("round"), "id", "label")
@@ -190,7 +194,9 @@ def lpa_async(
     """
     e = _prepare(edges, vote)
     ring = StateRing(edges.sparkSession, "lpa-async", keep=2)
-    return _async_rounds(e, iterations, vote, ring, vertices)[-1]
+    final = _async_rounds(e, iterations, vote, ring, vertices)[-1]
+    e.unpersist()
+    return final
 
 
 def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:

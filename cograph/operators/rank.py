@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cograph.functions.text import half_up_units
 from cograph.operators.graph import graph_vertices
 from cograph.operators.ordering import global_positions
-from cograph.storage import StateRing, materialize
+from cograph.storage import StateRing, co_partitioned, materialize
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,8 @@ def teleport(damping: float) -> float:
 
 
 def _prepare(edges: DataFrame, vertices: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    e = materialize(edges.select("src", "dst", "weight"))
+    """Edges partitioned on ``src`` (the join key of every step) and the vertex table."""
+    e = co_partitioned(edges.select("src", "dst", "weight"), "src")
     v = materialize(vertices.select("id") if vertices is not None else graph_vertices(e))
     return e, v
 
@@ -100,6 +101,7 @@ def pagerank(
         scores = ring.put(pagerank_step(e, scores, v, damping), f"step-{k}")
         if on_step is not None:
             on_step(k, scores)
+    e.unpersist()
     return scores
 
 
@@ -171,6 +173,7 @@ def pagerank_until_stable(
     scores, k = _iterate_until_stable(
         e, v, start, lambda s: pagerank_step(e, s, v, damping), order_key, max_iterations, ring, on_step
     )
+    e.unpersist()
     return scores.select("id", "score", F.lit(k).cast("int").alias("iterations"))
 
 
@@ -258,29 +261,35 @@ def pagerank_converged(
         start = v.join(initial.select("id", F.col("score").alias("_s")), on="id", how="left").select(
             "id", F.coalesce("_s", F.lit(1.0)).alias("score")
         )
-    hist = [ring.put(start, "step-0")]
-    for k in range(1, max_iterations + 1):
-        cur = ring.put(step(hist[-1]), f"step-{k}")
-        res = l1(cur, hist[-1])
-        if q / (1.0 - q) * res <= target:
-            return cur
-        hist = (hist + [cur])[-3:]
-        if k % 8 == 0 and len(hist) == 3:
-            c = damping * damping / (1.0 - damping * damping)
-            guess = ring.put(
-                hist[-1].join(hist[-3].withColumnRenamed("score", "_o"), on="id").select(
-                    "id", (F.col("score") + F.lit(c) * (F.col("score") - F.col("_o"))).alias("score")
-                ),
-                f"guess-{k}",
-            )
-            after = ring.put(step(guess), f"guess-step-{k}")
-            res_guess = l1(after, guess)
-            if res_guess < res:
-                if q / (1.0 - q) * res_guess <= target:
-                    return after
-                hist = [guess, after]
-    log.warning("no convergence within %d steps", max_iterations)
-    return hist[-1]
+    def solve() -> DataFrame:
+        hist = [ring.put(start, "step-0")]
+        for k in range(1, max_iterations + 1):
+            cur = ring.put(step(hist[-1]), f"step-{k}")
+            res = l1(cur, hist[-1])
+            if q / (1.0 - q) * res <= target:
+                return cur
+            hist = (hist + [cur])[-3:]
+            if k % 8 == 0 and len(hist) == 3:
+                c = damping * damping / (1.0 - damping * damping)
+                guess = ring.put(
+                    hist[-1].join(hist[-3].withColumnRenamed("score", "_o"), on="id").select(
+                        "id", (F.col("score") + F.lit(c) * (F.col("score") - F.col("_o"))).alias("score")
+                    ),
+                    f"guess-{k}",
+                )
+                after = ring.put(step(guess), f"guess-step-{k}")
+                res_guess = l1(after, guess)
+                if res_guess < res:
+                    if q / (1.0 - q) * res_guess <= target:
+                        return after
+                    hist = [guess, after]
+        log.warning("no convergence within %d steps", max_iterations)
+        return hist[-1]
+
+    try:
+        return solve()
+    finally:
+        e.unpersist()
 
 
 def rank_vertices(scores: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -105,3 +106,15 @@ class StateRing:
         while self.keep is not None and len(self.written) > self.keep:
             remove_own_dir(self.spark, self.written.pop(0))
         return out
+
+
+def co_partitioned(df: DataFrame, key: str) -> DataFrame:
+    """Write ``df``, then hash-partition it on ``key`` once and keep it persisted.
+
+    Loops that join this table on ``key`` every round then move only the
+    other (vertex-sized) side; a lost cached block is rebuilt from the
+    written files, not from the lineage. Call ``unpersist()`` when done.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df).repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
