@@ -218,3 +218,17 @@ def mention_pairs(mentions: DataFrame, keep: tuple[str, ...] = ("file_path", "li
         .select(*keep, "src", F.explode("_n").alias("dst"))
         .where(F.col("src") != F.col("dst"))
     )
+
+
+def name_occurrences(mentions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per line and distinct name with its number of occurrences ``k``.
+
+    ``(keep..., name, k)``; lines are distinct, so counting these rows per
+    name gives the lines mentioning it and summing ``k`` its occurrences,
+    with no distinct aggregate.
+    """
+    per_name = F.transform(
+        F.array_distinct("mentions"),
+        lambda n: F.struct(n.alias("name"), F.size(F.filter("mentions", lambda m: m == n)).alias("k")),
+    )
+    return mentions.select(*keep, F.explode(per_name).alias("_x")).select(*keep, "_x.name", "_x.k")

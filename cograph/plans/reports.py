@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cograph.operators import community, rank
 from cograph.operators.graph import cooccurrence_counts
+from cograph.operators.mentions import name_occurrences
 from cograph.operators.ordering import global_positions
 from cograph.plans import corpus_queries as cq
 from cograph.sources import parsers
@@ -23,12 +24,9 @@ def dictionary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dictionary term: lines and mentions in the corpus, and whether it is a vertex."""
     mentions = materialize(cq.tag_lines(spark, tables_dir))
     per_name = (
-        mentions.select("file_path", "line_no", F.explode("mentions").alias("term"))
-        .groupBy("term")
-        .agg(
-            F.count_distinct("file_path", "line_no").alias("lines"),
-            F.count(F.lit(1)).alias("mentions"),
-        )
+        name_occurrences(mentions)
+        .groupBy(F.col("name").alias("term"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("k").alias("mentions"))
     )
     vertices = cooccurrence_counts(mentions).select(F.col("src").alias("term")).distinct().withColumn(
         "is_vertex", F.lit(True)
@@ -50,12 +48,9 @@ def mention_totals_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source and name: distinct lines mentioning it and occurrences."""
     mentions = cq.tag_lines(spark, tables_dir)
     return (
-        mentions.select("source", "file_path", "line_no", F.explode("mentions").alias("name"))
+        name_occurrences(mentions, keep=("source",))
         .groupBy("source", "name")
-        .agg(
-            F.count_distinct("file_path", "line_no").alias("lines"),
-            F.count(F.lit(1)).alias("mentions"),
-        )
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("k").cast("long").alias("mentions"))
     )
 
 

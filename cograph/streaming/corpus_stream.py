@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cograph.operators import community, rank
 from cograph.operators.graph import cooccurrence_counts, normalize_weights
-from cograph.operators.mentions import extract_mentions
+from cograph.operators.mentions import extract_mentions, name_occurrences
 from cograph.functions.text import source_name, strip_one_cr
 from cograph.sources.tables import SCHEMAS
 from cograph.storage import path_exists
@@ -101,18 +101,8 @@ def mention_total_stream(
 ) -> StreamingQuery:
     """Keep ``(name, lines, mentions)`` current for every mentioned name."""
     mentions = extract_mentions(distinct_line_stream(rows), terms)
-    per_line = mentions.select(
-        F.explode(
-            F.transform(
-                F.array_distinct("mentions"),
-                lambda n: F.struct(
-                    n.alias("name"), F.size(F.filter("mentions", lambda m: m == n)).alias("k")
-                ),
-            )
-        ).alias("x")
-    )
-    totals = per_line.groupBy(F.col("x.name").alias("name")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("x.k").cast("long").alias("mentions")
+    totals = name_occurrences(mentions).groupBy("name").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("k").cast("long").alias("mentions")
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(_change_log_writer(output))
     return _start(writer, checkpoint, once)
