@@ -233,10 +233,10 @@ def pagerank_converged(
     ``||T(r) - r||_1 / (1 - d*m)``. Iteration stops when the error bound of
     the newest step, ``d*m / (1 - d*m) * ||r_k - r_(k-1)||_1``, is below the
     smallest possible score ``1 - d`` times ``rel_error`` (with a margin).
-    Every eighth step the two-step extrapolation
-    ``r_k + d^2 / (1 - d^2) * (r_k - r_(k-2))``, which removes the slowest
-    error modes (eigenvalues +d and -d), is tried and kept only if its own
-    residual is smaller. ``initial (id, score)`` warm-starts the iteration
+    Every fourth step an extrapolation ``r_k + rho / (1 - rho) * (r_k -
+    r_(k-1))`` is tried, with ``rho`` the ratio of the last two residuals
+    (the decay rate of the slowest error mode, which it removes); it is kept
+    only if its own residual is smaller, so the error bound always holds. ``initial (id, score)`` warm-starts the iteration
     (vertices it lacks start at 1.0).
     """
     spark = edges.sparkSession
@@ -261,30 +261,34 @@ def pagerank_converged(
         start = v.join(initial.select("id", F.col("score").alias("_s")), on="id", how="left").select(
             "id", F.coalesce("_s", F.lit(1.0)).alias("score")
         )
+    def extrapolate(cur: DataFrame, prev: DataFrame, c: float) -> DataFrame:
+        return cur.join(prev.withColumnRenamed("score", "_o"), on="id").select(
+            "id", (F.col("score") + F.lit(c) * (F.col("score") - F.col("_o"))).alias("score")
+        )
+
     def solve() -> DataFrame:
-        hist = [ring.put(start, "step-0")]
+        prev = ring.put(start, "step-0")
+        residuals: list[float] = []
         for k in range(1, max_iterations + 1):
-            cur = ring.put(step(hist[-1]), f"step-{k}")
-            res = l1(cur, hist[-1])
+            cur = ring.put(step(prev), f"step-{k}")
+            res = l1(cur, prev)
             if q / (1.0 - q) * res <= target:
                 return cur
-            hist = (hist + [cur])[-3:]
-            if k % 8 == 0 and len(hist) == 3:
-                c = damping * damping / (1.0 - damping * damping)
-                guess = ring.put(
-                    hist[-1].join(hist[-3].withColumnRenamed("score", "_o"), on="id").select(
-                        "id", (F.col("score") + F.lit(c) * (F.col("score") - F.col("_o"))).alias("score")
-                    ),
-                    f"guess-{k}",
-                )
-                after = ring.put(step(guess), f"guess-step-{k}")
-                res_guess = l1(after, guess)
-                if res_guess < res:
-                    if q / (1.0 - q) * res_guess <= target:
-                        return after
-                    hist = [guess, after]
+            residuals.append(res)
+            if len(residuals) >= 3 and k % 4 == 0:
+                # Rate of the slowest error mode, from successive residuals.
+                rho = residuals[-1] / residuals[-2] if residuals[-2] > 0 else 0.0
+                if 0.0 < rho < 1.0:
+                    guess = ring.put(extrapolate(cur, prev, rho / (1.0 - rho)), f"guess-{k}")
+                    after = ring.put(step(guess), f"guess-step-{k}")
+                    res_guess = l1(after, guess)
+                    if res_guess < res:
+                        if q / (1.0 - q) * res_guess <= target:
+                            return after
+                        prev, cur, residuals = guess, after, [res_guess]
+            prev = cur
         log.warning("no convergence within %d steps", max_iterations)
-        return hist[-1]
+        return prev
 
     try:
         return solve()
