@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cograph.functions.text import half_up_units
 from cograph.operators.graph import graph_vertices
-from cograph.operators.ordering import global_positions
+from cograph.operators.ordering import ROWS_PER_TASK, global_positions
 from cograph.storage import StateRing, co_partitioned, materialize
 
 log = logging.getLogger(__name__)
@@ -133,23 +133,38 @@ def rank_order_changes(before: DataFrame, after: DataFrame, key=None) -> DataFra
 
 
 def _iterate_until_stable(e, v, scores, step_fn, key_fn, max_iterations, ring, on_step=None):
-    """Run ``step_fn`` until the order repeats; returns ``(scores of step k-1, k)``."""
+    """Run ``step_fn`` until the order repeats; returns ``(scores of step k-1, k)``.
+
+    When the vertex table fits one task (``ROWS_PER_TASK``), each step's
+    scores are written already sorted and numbered, so a step costs one
+    write and one comparison; larger tables get distributed positions.
+    """
     n = v.count()
-    prev = ring.put(scores, "step-0")
-    prev_pos = score_positions(prev, key_fn("score"), "pos", rows=n).select("id", "pos")
+    single = n <= ROWS_PER_TASK
+
+    def numbered(df: DataFrame) -> DataFrame:
+        if single:
+            return df.select("id", "score").repartition(1).sortWithinPartitions(
+                key_fn("score").asc(), F.col("id").asc()
+            ).withColumn("pos", (F.monotonically_increasing_id() + 1).cast("long"))
+        return score_positions(df.select("id", "score"), key_fn("score"), "pos", rows=n)
+
+    def put(df: DataFrame, tag: str) -> DataFrame:
+        return ring.put(numbered(df), tag) if single else numbered(ring.put(df, tag))
+
+    prev = put(scores, "step-0")
     for k in range(1, max_iterations + 1):
-        cur = ring.put(step_fn(prev), f"step-{k}")
+        cur = put(step_fn(prev), f"step-{k}")
         if on_step is not None:
-            on_step(k, cur)
-        cur_pos = score_positions(cur, key_fn("score"), "pos", rows=n).select("id", "pos")
-        moved = prev_pos.join(cur_pos.withColumnRenamed("pos", "new_pos"), on="id").where(
-            F.col("pos") != F.col("new_pos")
-        )
+            on_step(k, cur.select("id", "score"))
+        moved = prev.select("id", "pos").join(
+            cur.select("id", F.col("pos").alias("new_pos")), on="id"
+        ).where(F.col("pos") != F.col("new_pos"))
         if moved.isEmpty():
-            return prev, k
-        prev, prev_pos = cur, cur_pos
+            return prev.select("id", "score"), k
+        prev = cur
     log.warning("ranking order still changing after %d steps; returning the last scores", max_iterations)
-    return prev, max_iterations
+    return prev.select("id", "score"), max_iterations
 
 
 def pagerank_until_stable(
