@@ -36,6 +36,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cograph.workers import ship_package
+
 # Largest dictionary (terms, and total characters) shipped to every task;
 # larger dictionaries are matched by the join matcher.
 MAX_SHIPPED_TERMS = 2_000_000
@@ -83,6 +85,7 @@ def leftmost_longest(auto, text: str | None) -> list[str]:
 
 
 def _trie_column(text: Column, terms: list[str], spark) -> Column:
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(terms)
     key = (len(terms), hashlib.sha1("\n".join(terms).encode("utf-8")).hexdigest())
 

@@ -108,13 +108,23 @@ class StateRing:
         return out
 
 
+# Target size of one partition of a persisted loop table.
+BYTES_PER_PARTITION = 128 * 1024 * 1024
+
+
 def co_partitioned(df: DataFrame, key: str) -> DataFrame:
     """Write ``df``, then hash-partition it on ``key`` once and keep it persisted.
 
+    The partition count follows the written size (about
+    ``BYTES_PER_PARTITION`` each, at most ``spark.sql.shuffle.partitions``).
+
     Loops that join this table on ``key`` every round then move only the
     other (vertex-sized) side; a lost cached block is rebuilt from the
     written files, not from the lineage. Call ``unpersist()`` when done.
     """
     spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(df).repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
+    written = materialize(df)
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = int(str(written._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n = max(1, min(limit, -(-size // BYTES_PER_PARTITION)))
+    return written.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
