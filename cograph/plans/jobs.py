@@ -61,7 +61,7 @@ def count_files_to_graph_job(spark: SparkSession, tables_dir: str, out: str | No
     """
     out = out or output_root(spark, "graph")
     parsed = parsers.parse_count_lines(read_table(spark, tables_dir, "count_lines"))
-    parsed.rejects.write.mode("overwrite").parquet(f"{out}/quarantine")
+    parsed.rejects.write.parquet(f"{out}/quarantine")
     merged = materialize(merge_pair_counts(parsed.valid))
     textio.write_adjacency(normalize_weights(merged, scale=4), f"{out}/adjacency")
     return normalize_weights(merged)
@@ -69,7 +69,7 @@ def count_files_to_graph_job(spark: SparkSession, tables_dir: str, out: str | No
 
 def _given_graph(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     parsed = parsers.parse_adjacency_lines(read_table(spark, tables_dir, "graph_lines"))
-    parsed.rejects.write.mode("overwrite").parquet(f"{out}/quarantine")
+    parsed.rejects.write.parquet(f"{out}/quarantine")
     edges = materialize(parsed.valid)
     vertices = materialize(parsers.given_vertices(parsers.Parsed(edges, parsed.rejects, parsed.ids)))
     return edges, vertices
@@ -114,7 +114,7 @@ def resume_pagerank_job(
     """
     out = out or output_root(spark, "resume")
     parsed = parsers.parse_rank_lines(read_table(spark, tables_dir, "rank_lines"))
-    parsed.rejects.write.mode("overwrite").parquet(f"{out}/quarantine")
+    parsed.rejects.write.parquet(f"{out}/quarantine")
     state = materialize(parsed.valid)
     steps = [r[0] for r in state.select("step").distinct().limit(2).collect()]
     if len(steps) != 1:
@@ -173,7 +173,7 @@ def communities_from_label_files_job(spark: SparkSession, tables_dir: str, out:
     """Stage six on stored label files: each file's vertices grouped by label."""
     out = out or output_root(spark, "communities")
     parsed = parsers.parse_label_lines(read_table(spark, tables_dir, "label_lines"))
-    parsed.rejects.write.mode("overwrite").parquet(f"{out}/quarantine")
+    parsed.rejects.write.parquet(f"{out}/quarantine")
     groups = materialize(
         parsed.valid.groupBy("file_name", "label").agg(
             F.first("round").alias("round"),
@@ -192,7 +192,7 @@ def communities_from_label_files_job(spark: SparkSession, tables_dir: str, out:
     (
         text.repartition("file_name").sortWithinPartitions("file_name", "label")
         .select("value", F.sha2("file_name", 256).alias("file"))
-        .write.mode("overwrite").partitionBy("file").text(f"{out}/by-file")
+        .write.partitionBy("file").text(f"{out}/by-file")
     )
     return groups.select("file_name", F.col("round").cast("int"), "label", "members", "size")
 
@@ -277,7 +277,7 @@ def corpus_graph_fixed_rounds_job(spark: SparkSession, tables_dir: str, out: str
     final = materialize(hist.where(F.col("round") == 15).select("id", "label"))
     listed = community.labels_by_community(final)
     line = F.concat(check_no_delimiter("id", "labels"), F.lit("\t"), check_no_delimiter("label", "labels", "label"))
-    listed.orderBy("position").select(line.alias("value")).write.mode("overwrite").text(f"{out}/labels")
+    listed.orderBy("position").select(line.alias("value")).write.text(f"{out}/labels")
     textio.write_communities(community.community_members(final), f"{out}/communities")
     return scores.join(final, on="id").select("id", "score", "label")
 

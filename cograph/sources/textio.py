@@ -14,7 +14,10 @@ communities   label TAB members joined by ``|``, sorted by label
 
 Delimiters are never escaped, so every writer fails the job (via
 ``raise_error``) on a name that holds one of its format's delimiters rather
-than write a corrupt file. Writers overwrite; a rerun never appends.
+than write a corrupt file. Writers never append: by default they refuse a
+path that already exists (``mode="errorifexists"``), and replace it only when
+the caller passes ``mode="overwrite"``. The jobs write each run to a fresh
+folder.
 Sorted files are written after a global sort (range partitioning), so the
 part files concatenate in order and no single task sorts everything.
 """
@@ -30,9 +33,13 @@ from cograph.operators.ordering import global_positions
 from cograph.sources.parsers import Parsed, parse_adjacency_lines, parse_count_lines, parse_rank_lines
 
 
-def _write_text(df: DataFrame, value: Column, path: str, partition_by: str | None = None) -> None:
+def _write_text(
+    df: DataFrame, value: Column, path: str, partition_by: str | None = None, mode: str = "errorifexists"
+) -> None:
+    if mode not in ("errorifexists", "overwrite"):
+        raise ValueError("text outputs are never appended to; use 'errorifexists' or 'overwrite'")
     cols = [value.alias("value")] + ([F.col(partition_by)] if partition_by else [])
-    writer = df.select(*cols).write.mode("overwrite")
+    writer = df.select(*cols).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.text(path)
@@ -66,7 +73,7 @@ def number_lines(lines: DataFrame, name: str = "line_no") -> DataFrame:
 
 # ---- mentions -------------------------------------------------------------
 
-def write_mentions(mentions: DataFrame, path: str, order: str = "text") -> None:
+def write_mentions(mentions: DataFrame, path: str, order: str = "text", mode: str = "errorifexists") -> None:
     """One line per tagged line: its names joined by single spaces, per source folder.
 
     ``order="sorted"`` writes each line's names sorted by code point. A
@@ -75,7 +82,7 @@ def write_mentions(mentions: DataFrame, path: str, order: str = "text") -> None:
     names = F.col("mentions") if order == "text" else F.array_sort("mentions")
     checked = F.transform(names, lambda n: check_no_delimiter(n, "mentions"))
     rows = mentions.where(F.size("mentions") > 0).sortWithinPartitions("source")
-    _write_text(rows, F.array_join(checked, " "), path, partition_by="source")
+    _write_text(rows, F.array_join(checked, " "), path, partition_by="source", mode=mode)
 
 
 def read_mentions(spark: SparkSession, path: str) -> DataFrame:
@@ -86,13 +93,13 @@ def read_mentions(spark: SparkSession, path: str) -> DataFrame:
 
 # ---- pair counts ----------------------------------------------------------
 
-def write_pair_counts(counts: DataFrame, path: str) -> None:
+def write_pair_counts(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Lines ``<src,dst>`` TAB cnt sorted by src then dst."""
     line = F.concat(
         F.lit("<"), check_no_delimiter("src", "pair_counts"), F.lit(","),
         check_no_delimiter("dst", "pair_counts"), F.lit(">\t"), F.col("cnt").cast("string"),
     )
-    _write_text(counts.orderBy("src", "dst"), line, path)
+    _write_text(counts.orderBy("src", "dst"), line, path, mode=mode)
 
 
 def read_pair_counts(spark: SparkSession, path: str) -> Parsed:
@@ -117,7 +124,7 @@ def _entry_list(neighbors: Column, fmt: str) -> Column:
     )
 
 
-def write_adjacency(edges: DataFrame, path: str) -> None:
+def write_adjacency(edges: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """id TAB ``[dst,w|...]``: neighbours sorted by dst, weights with four decimals.
 
     ``edges (src, dst, weight)`` should carry weights already rounded to four
@@ -127,7 +134,7 @@ def write_adjacency(edges: DataFrame, path: str) -> None:
     line = F.concat(
         check_no_delimiter("src", "adjacency"), F.lit("\t["), _entry_list(F.col("nb"), "adjacency"), F.lit("]")
     )
-    _write_text(nested.orderBy("src"), line, path)
+    _write_text(nested.orderBy("src"), line, path, mode=mode)
 
 
 def read_adjacency(spark: SparkSession, path: str) -> Parsed:
@@ -145,7 +152,7 @@ def plain_decimal(x: str | Column) -> Column:
     return F.regexp_replace(s, r"\.$", "")
 
 
-def write_rank_state(scores: DataFrame, edges: DataFrame, path: str) -> None:
+def write_rank_state(scores: DataFrame, edges: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """id TAB score ``#`` ``dst,w|...``: a resumable PageRank checkpoint.
 
     Scores are written with enough digits to read back the same double,
@@ -161,7 +168,7 @@ def write_rank_state(scores: DataFrame, edges: DataFrame, path: str) -> None:
         check_no_delimiter("id", "rank_state"), F.lit("\t"), plain_decimal("score"), F.lit("#"),
         _entry_list(F.col("nb"), "rank_state"),
     )
-    _write_text(rows.orderBy("id"), line, path)
+    _write_text(rows.orderBy("id"), line, path, mode=mode)
 
 
 def read_rank_state(spark: SparkSession, path: str, step: int) -> Parsed:
@@ -171,10 +178,10 @@ def read_rank_state(spark: SparkSession, path: str, step: int) -> Parsed:
 
 # ---- ranking --------------------------------------------------------------
 
-def write_ranking(ranked: DataFrame, path: str) -> None:
+def write_ranking(ranked: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """id TAB score in position order (highest first), overwriting any earlier run."""
     line = F.concat(check_no_delimiter("id", "ranking"), F.lit("\t"), F.col("score").cast("string"))
-    _write_text(ranked.orderBy("position"), line, path)
+    _write_text(ranked.orderBy("position"), line, path, mode=mode)
 
 
 def read_ranking(spark: SparkSession, path: str) -> DataFrame:
@@ -189,7 +196,7 @@ def read_ranking(spark: SparkSession, path: str) -> DataFrame:
 
 # ---- labels ---------------------------------------------------------------
 
-def write_labels(history: DataFrame, path: str, style: str = "name") -> None:
+def write_labels(history: DataFrame, path: str, style: str = "name", mode: str = "errorifexists") -> None:
     """id TAB label, one folder per round; ``style="ordinal"`` writes ``#`` ordinals."""
     label = F.col("label").cast("string")
     if style == "ordinal":
@@ -199,7 +206,7 @@ def write_labels(history: DataFrame, path: str, style: str = "name") -> None:
     else:
         raise ValueError(f"unknown label style {style!r}")
     line = F.concat(check_no_delimiter("id", "labels"), F.lit("\t"), label)
-    _write_text(history.sortWithinPartitions("round", "id"), line, path, partition_by="round")
+    _write_text(history.sortWithinPartitions("round", "id"), line, path, partition_by="round", mode=mode)
 
 
 def read_labels(spark: SparkSession, path: str, style: str = "name") -> DataFrame:
@@ -214,7 +221,7 @@ def read_labels(spark: SparkSession, path: str, style: str = "name") -> DataFram
 
 # ---- communities ----------------------------------------------------------
 
-def write_communities(members: DataFrame, path: str) -> None:
+def write_communities(members: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """label TAB members joined by ``|``, members ascending, lines sorted by label."""
     joined = F.array_join(
         F.transform(F.array_sort("members"), lambda m: check_no_delimiter(m, "communities")), "|"
@@ -222,7 +229,7 @@ def write_communities(members: DataFrame, path: str) -> None:
     line = F.concat(
         check_no_delimiter(F.col("label").cast("string"), "communities", "label"), F.lit("\t"), joined
     )
-    _write_text(members.orderBy("label"), line, path)
+    _write_text(members.orderBy("label"), line, path, mode=mode)
 
 
 def read_communities(spark: SparkSession, path: str, label_type: str = "string") -> DataFrame:
@@ -257,9 +264,9 @@ def viewer_tables(
     return nodes, links
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header line; fields holding a comma or quote are quoted, quotes doubled."""
-    df.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    df.write.mode(mode).option("header", "true").option("escape", '"').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -62,7 +62,8 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
     The result has no lineage beyond the written files and a size estimate
-    taken from them.
+    taken from them. ``path``, when given, must be a folder this library
+    created in the same run (a :class:`StateRing` slot); it is replaced.
     """
     spark = df.sparkSession
     target = path or new_run_dir(spark, "state")

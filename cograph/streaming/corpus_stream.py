@@ -8,13 +8,17 @@ streaming checkpoint holds that state and the source offsets, so a restart
 after a stop neither loses nor repeats a line.
 
 Tables kept up to date by aggregations are written by ``foreachBatch`` as a
-change log: each micro-batch writes the rows it changed into its own
-``batch=<id>`` folder (overwritten if the batch is replayed, so a replay is
-idempotent), and :func:`read_latest` resolves the newest row per key.
+change log: each micro-batch writes the rows it changed into a new
+``batch=<id>/attempt=<uuid>`` folder. A batch replayed after a failure
+writes the same rows again under another attempt; readers take one attempt
+per batch and the newest batch per key (:func:`read_latest`), so nothing is
+counted twice and nothing written earlier is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,18 +70,28 @@ def tag_stream(
     return _start(writer, checkpoint, once)
 
 
+def _attempt_path(target: str, batch_id: int) -> str:
+    return f"{target}/batch={batch_id}/attempt=a{uuid.uuid4().hex}"
+
+
 def _change_log_writer(target: str, after=None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        batch.write.parquet(_attempt_path(target, batch_id))
         if after is not None:
             after(batch.sparkSession, batch_id)
 
     return write
 
 
+def _one_attempt(log: DataFrame) -> DataFrame:
+    """Rows of a single attempt per batch (the largest attempt id)."""
+    chosen = log.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return log.join(chosen, on=["batch", "attempt"]).drop("attempt")
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest row per key of a change log written by these jobs."""
-    log = spark.read.parquet(path)
+    log = _one_attempt(spark.read.option("basePath", path).parquet(path))
     newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     return log.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch")
 
@@ -130,14 +144,14 @@ def ranking_refresh_stream(
         graph = normalize_weights(counts)
         previous = latest_ranking(spark, ranking_output) if path_exists(spark, ranking_output) else None
         scores = rank.pagerank_converged(graph, rel_error=rel_error, initial=previous)
-        scores.write.mode("overwrite").parquet(f"{ranking_output}/batch={batch_id}")
+        scores.write.parquet(_attempt_path(ranking_output, batch_id))
 
     return pair_count_stream(rows, terms, counts_output, checkpoint, once, after=refresh)
 
 
 def latest_ranking(spark: SparkSession, ranking_output: str) -> DataFrame:
     """Scores of the newest refresh."""
-    log = spark.read.parquet(ranking_output)
+    log = _one_attempt(spark.read.parquet(ranking_output))
     newest = log.agg(F.max("batch")).first()[0]
     return log.where(F.col("batch") == newest).select("id", "score")
 
@@ -162,13 +176,13 @@ def community_refresh_stream(
     def refresh(spark: SparkSession, batch_id: int) -> None:
         counts = read_latest(spark, counts_output, ["src", "dst"])
         labels = community.lpa_sync(counts, max_iterations=rounds)
-        labels.write.mode("overwrite").parquet(f"{labels_output}/batch={batch_id}")
+        labels.write.parquet(_attempt_path(labels_output, batch_id))
 
     return pair_count_stream(rows, terms, counts_output, checkpoint, once, after=refresh)
 
 
 def latest_labels(spark: SparkSession, labels_output: str) -> DataFrame:
     """Labels of the newest refresh: ``(id, label)``."""
-    log = spark.read.parquet(labels_output)
+    log = _one_attempt(spark.read.parquet(labels_output))
     newest = log.agg(F.max("batch")).first()[0]
     return log.where(F.col("batch") == newest).select("id", "label")

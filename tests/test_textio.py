@@ -74,11 +74,13 @@ def test_labels_and_communities_round_trip(spark):
     assert got == {"b": (["b"], 1), "x": (["a", "c"], 2)}
 
 
-def test_ranking_overwrites_and_numbers_lines(spark):
+def test_ranking_overwrites_only_on_request_and_numbers_lines(spark):
     ranked = spark.createDataFrame([("b", 2.0, 1), ("a", 1.0, 2)], "id string, score double, position long")
     out = scratch() + "/rank"
     textio.write_ranking(ranked, out)
-    textio.write_ranking(ranked, out)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        textio.write_ranking(ranked, out)
+    textio.write_ranking(ranked, out, mode="overwrite")
     assert text_of(out) == ["b\t2.0", "a\t1.0"]
     assert sorted(tuple(r) for r in textio.read_ranking(spark, out).collect()) == [("a", 1.0, 2), ("b", 2.0, 1)]
 
