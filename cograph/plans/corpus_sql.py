@@ -1,4 +1,4 @@
-"""Reference SQL for the corpus queries, for DuckDB over the stored tables.
+"""SQL statements of what the corpus queries return, for DuckDB over the stored tables.
 
 Each constant states in plain SQL what the query of the same purpose in
 :mod:`cograph.plans.corpus_queries`, :mod:`cograph.plans.jobs` or

@@ -1,4 +1,4 @@
-"""The batch jobs: each stage of the pipeline, the whole run, and text round trips.
+"""The batch jobs: each stage of the batch run, the whole run, and text round trips.
 
 Every job takes ``(spark, tables_dir)``, reads its inputs from the stored
 tables, writes its text outputs under a fresh folder (``cograph.output.dir``
