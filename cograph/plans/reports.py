@@ -112,3 +112,53 @@ def strongest_pairs(spark: SparkSession, tables_dir: str, k: int = cq.TOP_PAIRS)
     )
     ordered = global_positions(pairs, [F.col("cnt").desc(), F.col("a").asc(), F.col("b").asc()], "position")
     return ordered.where(F.col("position") <= k).select("position", "a", "b", "cnt")
+
+
+def partition_modularity(counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Weighted modularity of a partition of a symmetric count graph: ``(communities, modularity)``.
+
+    With ``2m`` the sum of all directed counts, ``in_c`` the counts of
+    directed edges inside community c and ``tot_c`` the strength of its
+    members, ``Q = sum_c in_c / 2m - (tot_c / 2m) ** 2``. Each term is an
+    aggregate per label; only one row per community is combined at the end.
+    """
+    lab = labels.select("id", "label")
+    edges = counts.select("src", "dst", F.col("cnt").cast("double").alias("w"))
+    inside = (
+        edges.join(lab.select(F.col("id").alias("src"), F.col("label").alias("ls")), on="src")
+        .join(lab.select(F.col("id").alias("dst"), F.col("label").alias("ld")), on="dst")
+        .where(F.col("ls") == F.col("ld"))
+        .groupBy(F.col("ls").alias("label"))
+        .agg(F.sum("w").alias("in_c"))
+    )
+    strength = edges.groupBy(F.col("src").alias("id")).agg(F.sum("w").alias("s"))
+    total = lab.join(strength, on="id", how="left").groupBy("label").agg(
+        F.sum(F.coalesce("s", F.lit(0.0))).alias("tot_c")
+    )
+    # Every member's strength is in exactly one community, so summing tot_c
+    # over communities gives 2m without another pass over the edges.
+    per = total.join(inside, on="label", how="left")
+    terms = per.select(
+        "label", F.coalesce("in_c", F.lit(0.0)).alias("in_c"), "tot_c"
+    ).agg(
+        F.count(F.lit(1)).alias("communities"),
+        F.sum("in_c").alias("_in"),
+        F.sum(F.col("tot_c") * F.col("tot_c")).alias("_sq"),
+        F.sum("tot_c").alias("_two_m"),
+    )
+    return terms.select(
+        "communities",
+        (F.col("_in") / F.col("_two_m") - F.col("_sq") / (F.col("_two_m") * F.col("_two_m"))).alias("modularity"),
+    )
+
+
+def community_modularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Modularity of the synchronous and asynchronous communities of the corpus graph.
+
+    ``(method, communities, modularity)``: a higher value means denser
+    communities than chance; it compares the two propagation methods.
+    """
+    graph = cq.corpus_graph(spark, tables_dir)
+    sync = partition_modularity(graph, community.lpa_sync(graph)).select(F.lit("sync").alias("method"), "*")
+    asy = partition_modularity(graph, community.lpa_async(graph)).select(F.lit("async").alias("method"), "*")
+    return sync.unionByName(asy)

@@ -56,3 +56,14 @@ def test_readers_of_written_formats(spark):
     back = textio.read_csv(spark, f"{out}/nodes", jobs.NODE_SCHEMA)
     assert sorted(tuple(r) for r in back.collect()) == [("a", "a", 0.5, 1), ("b", "b", 1.5, 1)]
     assert links.count() == 2
+
+
+def test_modularity_of_two_dyads(spark):
+    counts = spark.createDataFrame(
+        [("a", "b", 1), ("b", "a", 1), ("c", "d", 1), ("d", "c", 1)], "src string, dst string, cnt long"
+    )
+    labels = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "y"), ("d", "y")], "id string, label string")
+    row = reports.partition_modularity(counts, labels).first()
+    assert row.communities == 2 and abs(row.modularity - 0.5) < 1e-12
+    one = spark.createDataFrame([(v, "z") for v in "abcd"], "id string, label string")
+    assert abs(reports.partition_modularity(counts, one).first().modularity) < 1e-12
