@@ -53,3 +53,22 @@ def test_text_readers(spark):
     assert got == [("书 一+x", 1, "first"), ("书 一+x", 2, "second")]
     terms = read_dictionary(spark, os.path.join(root, "names.txt"))
     assert sorted(r.term for r in terms.collect()) == ["Ann", "Bob"]
+
+
+def test_line_numbers_survive_file_splits(spark):
+    root = tempfile.mkdtemp(prefix="split-corpus-")
+    texts = [f"line {i} " + "x" * (i % 7) for i in range(1, 301)]
+    with open(os.path.join(root, "big.txt"), "w", encoding="utf-8") as f:
+        f.write("\n".join(texts) + "\n")
+    with open(os.path.join(root, "small.txt"), "w", encoding="utf-8") as f:
+        f.write("only\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        lines = read_corpus(spark, root)
+        parts = spark.read.text(root).rdd.getNumPartitions()
+        got = sorted((r.source, r.line_no, r.text) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert parts > 2
+    assert got == sorted([("big", i + 1, t) for i, t in enumerate(texts)] + [("small", 1, "only")])
