@@ -20,7 +20,7 @@ from __future__ import annotations
 import logging
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cograph.functions.text import half_up_units
@@ -207,26 +207,29 @@ def pagerank_quantized(
     iterations)`` with ``score = s / 10000``.
     """
     spark = edges.sparkSession
-    strength = edges.groupBy("src").agg(F.sum("cnt").alias("_t"))
-    w = edges.join(strength, on="src").select("src", "dst", half_up_units("cnt", "_t").alias("w"))
-    e = materialize(w)
+    total = F.sum("cnt").over(Window.partitionBy("src"))
+    w = edges.select("src", "dst", "cnt").withColumn("_t", total).select(
+        "src", "dst", half_up_units("cnt", "_t").alias("w")
+    )
+    e = co_partitioned(w, "src")
     v = materialize(vertices.select("id") if vertices is not None else graph_vertices(e))
 
     def step(s: DataFrame) -> DataFrame:
         c = F.floor((F.lit(2) * F.col("s") * F.col("w") + F.lit(10000)) / F.lit(20000)).cast("long")
-        total = (
-            e.join(s.select(F.col("id").alias("src"), F.col("score").alias("s")), on="src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(c).alias("_S"))
+        contrib = e.join(s.select(F.col("id").alias("src"), F.col("score").alias("s")), on="src").select(
+            F.col("dst").alias("id"), c.alias("_c")
         )
-        S = F.coalesce(F.col("_S"), F.lit(0)).cast("long")
-        return v.join(total, on="id", how="left").select(
-            "id", (F.lit(1500) + F.floor((F.lit(170) * S + F.lit(100)) / F.lit(200))).cast("long").alias("score")
+        # Zeros for every vertex, so vertices without in-edges get the teleport term.
+        zeros = v.select("id", F.lit(0).cast("long").alias("_c"))
+        S = F.sum("_c")
+        return contrib.unionByName(zeros).groupBy("id").agg(
+            (F.lit(1500) + F.floor((F.lit(170) * S + F.lit(100)) / F.lit(200))).cast("long").alias("score")
         )
 
     ring = StateRing(spark, "pagerank-fixed-point", keep=3)
     start = v.select("id", F.lit(10000).cast("long").alias("score"))
     scores, k = _iterate_until_stable(e, v, start, step, lambda c: F.col(c), max_iterations, ring)
+    e.unpersist()
     return scores.select(
         "id", (F.col("score") / F.lit(10000.0)).alias("score"), F.lit(k).cast("int").alias("iterations")
     )
