@@ -142,8 +142,12 @@ def ordinal_labels(edges: DataFrame, vertices: DataFrame | None = None) -> DataF
     return global_positions(v, [F.col("id").asc()], "label").select("id", "label")
 
 
-def _async_round(edges: DataFrame, old: DataFrame, vote: str, ring: StateRing, tag: str) -> DataFrame:
-    """One in-place sweep in ascending id order, as a parallel fixed point."""
+def _async_round(edges: DataFrame, old: DataFrame, vote: str, ring: StateRing, tag: str) -> tuple[DataFrame, int]:
+    """One in-place sweep in ascending id order, as a parallel fixed point.
+
+    Returns the round's labels and the number of parallel steps taken; one
+    step means the round changed nothing.
+    """
     e = edges.where(F.col("src") != F.col("dst"))
     guess = old
     step = 0
@@ -163,7 +167,7 @@ def _async_round(edges: DataFrame, old: DataFrame, vote: str, ring: StateRing, t
         votes = seen.groupBy("id", "label").agg(F.sum("_v").alias("votes"))
         nxt = ring.put(_winners(votes, old), f"{tag}-inner-{step}")
         if label_changes(guess, nxt).isEmpty():
-            return nxt
+            return nxt, step
         guess = nxt
 
 
@@ -172,14 +176,15 @@ def _async_rounds(
 ) -> list[DataFrame]:
     hist = [ring.put(ordinal_labels(edges, vertices), "round-0")]
     settled = False
-    inner = StateRing(edges.sparkSession, "lpa-async-inner", keep=3)
     for r in range(1, rounds + 1):
         if settled:
             hist.append(hist[-1])
             continue
-        nxt = ring.put(_async_round(edges, hist[-1], vote, inner, f"round-{r}"), f"round-{r}")
-        if label_changes(hist[-1], nxt).isEmpty():
-            settled = True
+        # Each round's steps get their own folders; the last one is the round's
+        # result and stays while later rounds read it.
+        inner = StateRing(edges.sparkSession, f"lpa-async-round-{r}", keep=2)
+        nxt, steps = _async_round(edges, hist[-1], vote, inner, f"round-{r}")
+        settled = steps == 1
         hist.append(nxt)
     return hist
 
