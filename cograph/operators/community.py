@@ -68,6 +68,19 @@ def lpa_step(edges: DataFrame, labels: DataFrame, vote: str = "cnt") -> DataFram
     return _winners(label_votes(edges, labels, vote), labels)
 
 
+def _put_flagged(ring: StateRing, new: DataFrame, prev: DataFrame, tag: str) -> tuple[DataFrame, bool]:
+    """Write ``new`` labels with a flag for labels that differ from ``prev``.
+
+    Returns the written ``(id, label)`` table and whether nothing changed;
+    the check scans the small written table instead of joining again.
+    """
+    flagged = new.join(prev.select("id", F.col("label").alias("_prev")), on="id", how="left").select(
+        "id", "label", (~F.col("label").eqNullSafe(F.col("_prev"))).alias("_changed")
+    )
+    out = ring.put(flagged, tag)
+    return out.select("id", "label"), out.where("_changed").isEmpty()
+
+
 def _label_history_sync(edges, labels, rounds, vote, ring, stop_early):
     hist = [ring.put(labels, "round-0")]
     settled = False
@@ -75,9 +88,8 @@ def _label_history_sync(edges, labels, rounds, vote, ring, stop_early):
         if settled:
             hist.append(hist[-1])
             continue
-        nxt = ring.put(lpa_step(edges, hist[-1], vote), f"round-{r}")
-        if stop_early and label_changes(hist[-1], nxt).isEmpty():
-            settled = True
+        nxt, unchanged = _put_flagged(ring, lpa_step(edges, hist[-1], vote), hist[-1], f"round-{r}")
+        settled = stop_early and unchanged
         hist.append(nxt)
     return hist
 
@@ -165,8 +177,8 @@ def _async_round(edges: DataFrame, old: DataFrame, vote: str, ring: StateRing, t
             )
         )
         votes = seen.groupBy("id", "label").agg(F.sum("_v").alias("votes"))
-        nxt = ring.put(_winners(votes, old), f"{tag}-inner-{step}")
-        if label_changes(guess, nxt).isEmpty():
+        nxt, unchanged = _put_flagged(ring, _winners(votes, old), guess, f"{tag}-inner-{step}")
+        if unchanged:
             return nxt, step
         guess = nxt
 
