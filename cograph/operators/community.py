@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.operators.graph import graph_vertices
-from cograph.operators.ordering import global_positions
+from cograph.operators.ordering import counted_positions
 from cograph.storage import StateRing, co_partitioned
 
 
@@ -151,7 +151,7 @@ def label_history(
 def ordinal_labels(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Each vertex labelled with its 1-based position in ascending id order."""
     v = graph_vertices(edges) if vertices is None else vertices.select("id")
-    return global_positions(v, [F.col("id").asc()], "label").select("id", "label")
+    return counted_positions(v, [F.col("id").asc()], "label").select("id", "label")
 
 
 def _async_round(edges: DataFrame, old: DataFrame, vote: str, ring: StateRing, tag: str) -> tuple[DataFrame, int]:
@@ -250,4 +250,4 @@ def community_members(labels: DataFrame) -> DataFrame:
 
 def labels_by_community(labels: DataFrame) -> DataFrame:
     """Assignments listed so each community is contiguous: ``(id, label, position)``."""
-    return global_positions(labels.select("id", "label"), [F.col("label").asc(), F.col("id").asc()], "position")
+    return counted_positions(labels.select("id", "label"), [F.col("label").asc(), F.col("id").asc()], "position")

@@ -64,3 +64,11 @@ def global_positions(
         offset = F.lit(0)
     index = F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
     return tagged.withColumn(name, (offset + index + 1).cast("long")).drop("_mid")
+
+
+def counted_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """:func:`global_positions` after counting ``df``, so small tables take one task.
+
+    Meant for inputs that are cheap to scan twice (written state tables).
+    """
+    return global_positions(df, order, name, rows=df.count())

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cograph.functions.text import half_up_units
 from cograph.operators.graph import graph_vertices
-from cograph.operators.ordering import ROWS_PER_TASK, global_positions
+from cograph.operators.ordering import ROWS_PER_TASK, counted_positions, global_positions
 from cograph.storage import StateRing, co_partitioned, materialize
 
 log = logging.getLogger(__name__)
@@ -316,11 +316,11 @@ def pagerank_converged(
 
 def rank_vertices(scores: DataFrame) -> DataFrame:
     """Highest score first, exact ties by id: ``(id, score, position)``."""
-    return global_positions(scores, [F.col("score").desc(), F.col("id").asc()], "position").select(
+    return counted_positions(scores, [F.col("score").desc(), F.col("id").asc()], "position").select(
         "id", "score", "position"
     )
 
 
 def vertex_ordinals(vertices: DataFrame) -> DataFrame:
     """Dense ordinals from 1 in ascending id order: ``(id, ordinal)``."""
-    return global_positions(vertices.select("id"), [F.col("id").asc()], "ordinal").select("id", "ordinal")
+    return counted_positions(vertices.select("id"), [F.col("id").asc()], "ordinal").select("id", "ordinal")

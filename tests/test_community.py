@@ -98,3 +98,11 @@ def test_communities_partition_vertices(spark):
     flat = [m for r in members for m in r.members]
     assert sorted(flat) == sorted({a for a, _, _ in rows})
     assert all(r.size == len(r.members) and r.members == sorted(r.members) for r in members)
+
+
+def test_labels_by_community_positions(spark):
+    labels = spark.createDataFrame(
+        [("d", "b"), ("a", "b"), ("c", "a"), ("b", "c"), ("e", "a")], "id string, label string"
+    ).repartition(3)
+    got = sorted((r.position, r.label, r.id) for r in community.labels_by_community(labels).collect())
+    assert got == [(1, "a", "c"), (2, "a", "e"), (3, "b", "a"), (4, "b", "d"), (5, "c", "b")]
