@@ -39,6 +39,21 @@ SELECT * FROM (
 ) WHERE len(mentions) > 0
 """
 
+SORTED_TAGGED_LINES_SQL = f"""
+SELECT source, file_path, line_no, list_sort(mentions) AS mentions FROM ({TAGGED_LINES_SQL})
+"""
+
+DISTINCT_LINE_MENTIONS_SQL = f"""
+SELECT source, file_path, line_no, list_sort(list_distinct(mentions)) AS mentions FROM ({TAGGED_LINES_SQL})
+"""
+
+LINE_PAIRS_SQL = f"""
+WITH names AS (SELECT DISTINCT file_path, line_no, unnest(mentions) AS name FROM ({TAGGED_LINES_SQL}))
+SELECT a.file_path, a.line_no, a.name AS src, b.name AS dst
+FROM names a JOIN names b USING (file_path, line_no)
+WHERE a.name <> b.name
+"""
+
 PAIR_COUNTS_SQL = f"""
 WITH tagged AS ({TAGGED_LINES_SQL}),
 names AS (SELECT DISTINCT file_path, line_no, unnest(mentions) AS name FROM tagged)
