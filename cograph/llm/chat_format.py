@@ -50,9 +50,11 @@ def ranked_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     for _ in range(rounds):
         jumps.append(level.select("conv", F.col("node").alias("_from"), F.col("parent").alias("_to")))
         above = level.select("conv", F.col("node").alias("parent"), F.col("parent").alias("_next"), F.col("total").alias("_more"))
+        # Messages that have reached their root are carried over without a join.
         level = materialize(
-            level.join(above, ["conv", "parent"], "left")
+            level.where("parent is not null").join(above, ["conv", "parent"], "left")
             .select("conv", "node", F.col("_next").alias("parent"), (F.col("total") + F.coalesce("_more", F.lit(0.0))).alias("total"))
+            .unionAll(level.where("parent is null").select("conv", "node", "parent", "total"))
         )
         if level.where("parent is not null").isEmpty():
             break
@@ -61,8 +63,9 @@ def ranked_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     best = Window.partitionBy("conv").orderBy(F.desc("total"), "node")
     members = leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= paths).select(
         "conv", F.col("node").alias("leaf"), "rank", "node", F.lit(0).cast("long").alias("up"))
-    for k, jump in enumerate(jumps):
+    for k, jump in reversed(list(enumerate(jumps))):
         # Every message found so far leads to one that lies 2^k answers further up.
+        # The longest jumps come first, while there are only the leaves to join.
         members = (
             members.join(jump.where("_to is not null").withColumnRenamed("_from", "node"), ["conv", "node"], "left")
             .select("conv", "leaf", "rank", F.explode(F.array(

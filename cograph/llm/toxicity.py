@@ -28,7 +28,8 @@ HASH_BITS = 20
 SAMPLE_PER_LABEL = 4_000
 TERMS = 512
 FACTORS = 4
-# Least log-likelihood ratio between a term and the label for a term to be used.
+# Least log-likelihood ratio between a term and toxic texts for a term to be used.
+# Terms that are commoner in other texts are left out: they mostly tell long from short.
 LEAST_ASSOCIATION = 15.0
 
 
@@ -127,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
         rows.select("_y", F.explode("_terms").alias("term")).groupBy("term")
         .agg(F.sum("_y").alias("a"), F.sum(1 - F.col("_y")).alias("b"))
         .withColumn("g", _association(F.col("a"), F.col("b"), n1, n0))
-        .where(F.col("g") >= LEAST_ASSOCIATION).orderBy(F.desc("g"), "term").limit(TERMS).collect()
+        .where((F.col("g") >= LEAST_ASSOCIATION) & (F.col("a") * n0 > F.col("b") * n1)).orderBy(F.desc("g"), "term").limit(TERMS).collect()
     )
     terms = np.array(sorted(r.term for r in found), np.int64)
     used = F.array_intersect("_terms", F.array(*[F.lit(int(t)) for t in terms]) if len(terms) else F.array().cast("array<int>"))
