@@ -67,12 +67,14 @@ def distinct_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> HASH_BITS, pairs & ((1 << HASH_BITS) - 1)
 
 
-def fit(present: np.ndarray, toxic: np.ndarray, prior: float, terms: np.ndarray, *, steps: int = 400,
-        rate: float = 0.1, penalty: float = 1e-3) -> FactorizationMachine:
+def fit(present: np.ndarray, toxic: np.ndarray, terms: np.ndarray, *, steps: int = 800,
+        rate: float = 0.1, penalty: float = 1e-4, pair_penalty: float = 5e-3) -> FactorizationMachine:
     """Fit by gradient descent with adaptive steps on the log loss.
 
     ``present`` is 1 where a text (row) has a term (column). The two labels
-    weigh the same while fitting; the bias is then set to the stated ``prior``.
+    weigh the same however rare one is, so a score of 0.5 means no evidence either way.
+    Pairs are held back more than single terms, so that they explain only what
+    single terms cannot.
     """
     rng = np.random.default_rng(0)
     x, y = present.astype(np.float32), toxic.astype(np.float32)
@@ -85,11 +87,11 @@ def fit(present: np.ndarray, toxic: np.ndarray, prior: float, terms: np.ndarray,
         total = bias + x @ w + (summed**2 - x @ v**2).sum(1) / 2
         off = weigh * (1 / (1 + np.exp(-np.clip(total, -30, 30))) - y)
         slopes = (off.sum(keepdims=True), x.T @ off + penalty * w,
-                  x.T @ (off[:, None] * summed) - v * (x.T @ off)[:, None] + penalty * v)
+                  x.T @ (off[:, None] * summed) - v * (x.T @ off)[:, None] + pair_penalty * v)
         for p, g, s in zip((bias, w, v), slopes, seen):
             s += g * g
             p -= rate * g / np.sqrt(s)
-    return FactorizationMachine(terms, float(bias[0]) + float(np.log(prior / (1 - prior))), w, v)
+    return FactorizationMachine(terms, float(bias[0]), w, v)
 
 
 def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -137,7 +139,7 @@ def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
     for i, r in enumerate(fitted):
         present[i, np.searchsorted(terms, r.used)] = 1
     toxic = np.array([r["_y"] for r in fitted])
-    return fit(present, toxic, counts[1] / (counts[0] + counts[1]), terms)
+    return fit(present, toxic, terms)
 
 
 def _association(a: Column, b: Column, n1: int, n0: int) -> Column:
