@@ -17,25 +17,26 @@ from __future__ import annotations
 
 import base64
 import functools
-import heapq
 import os
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cograph.sources.tables import read_table
 from cograph.workers import ship_package
 
-# Characters split in one array pass (some 30 bytes of memory each).
-BLOCK_CHARS = 2_000_000
+# Bytes of text encoded in one pass (some 50 bytes of memory for each); a longer text gets its own.
+BLOCK_BYTES = 1 << 20
 # Distinct pieces a worker remembers (about 200 bytes each).
-REMEMBERED_PIECES = 600_000
-# Bytes from which a piece is merged with a heap instead of a plain search.
-LONG_PIECE = 200
+REMEMBERED_PIECES = 400_000
 
 # Character classes. A space or other white space counts as LAST when a
 # non-space character follows: it then parts from the white space before it.
@@ -145,64 +146,20 @@ def piece_starts(texts: list[str]) -> tuple[str, np.ndarray]:
     return joined, np.flatnonzero(begins[np.append(np.uint8(DONE), states[:-1]), kind])
 
 
-def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
-    """Merge the neighbours of lowest rank, leftmost first, until none can be merged."""
-    whole = ranks.get(piece)
-    if whole is not None:
-        return (whole,)
-    if len(piece) > LONG_PIECE:
-        return _merge_long(piece, ranks)
-    none, rank = len(ranks) + 1, ranks.get
-    bounds = list(range(len(piece) + 1))
-    pairs = [rank(piece[i:i + 2], none) for i in range(len(piece) - 1)]
-    while pairs and (least := min(pairs)) != none:
-        i = pairs.index(least)
-        del bounds[i + 1], pairs[i]
-        if i:
-            pairs[i - 1] = rank(piece[bounds[i - 1]:bounds[i + 1]], none)
-        if i < len(pairs):
-            pairs[i] = rank(piece[bounds[i]:bounds[i + 2]], none)
-    return tuple([ranks[piece[a:b]] for a, b in zip(bounds, bounds[1:])])
-
-
-def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
-    """The same with the pairs in a heap, so that time stays near the length of the piece."""
-    size = len(piece)
-    ends = list(range(1, size + 1))  # of the part that begins at each position; 0: merged into another
-    begins = list(range(-1, size))  # of the part before the one that begins at each position
-    waiting = [(r, i, i + 2) for i in range(size - 1) if (r := ranks.get(piece[i:i + 2])) is not None]
-    heapq.heapify(waiting)
-    while waiting:
-        _, a, end = heapq.heappop(waiting)
-        b = ends[a]
-        if not b or b >= size or ends[b] != end:
-            continue
-        ends[a], ends[b] = end, 0
-        if end < size:
-            begins[end] = a
-            if (r := ranks.get(piece[a:ends[end]])) is not None:
-                heapq.heappush(waiting, (r, a, ends[end]))
-        if a and (r := ranks.get(piece[begins[a]:end])) is not None:
-            heapq.heappush(waiting, (r, begins[a], end))
-    out, at = [], 0
-    while at < size:
-        out.append(ranks[piece[at:ends[at]]])
-        at = ends[at]
-    return tuple(out)
-
-
 class _Merged(dict):
     """Token ids of each piece, worked out when first asked for; pieces not asked for lately are forgotten."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks, self.older = ranks, {}
+        self.older: dict[str, tuple[int, ...]] = {}
+        # This pattern matches any text as a whole, so the library only merges.
+        self.merge = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         if 2 * len(self) >= REMEMBERED_PIECES:
             self.older = dict(self)
             self.clear()
-        ids = self[piece] = self.older.get(piece) or merge_by_rank(piece.encode(), self.ranks)
+        ids = self[piece] = self.older.get(piece) or tuple(self.merge(piece))
         return ids
 
 
@@ -220,16 +177,6 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Token ids of each text, and the byte of the text at which each token begins."""
-        out, block, size = [], [], 0
-        for text in texts:
-            block.append(text)
-            size += len(text)
-            if size >= BLOCK_CHARS:
-                out += self._encode_block(block)
-                block, size = [], 0
-        return out + (self._encode_block(block) if block else [])
-
-    def _encode_block(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         joined, starts = piece_starts(texts)
         limits = np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in texts])).tolist()
         bounds, out = starts.tolist(), []
@@ -269,21 +216,52 @@ def _shared_ranks(spark: SparkSession, rank_file: str):
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode_texts(docs: DataFrame, rank_file: str, *, text: str = "text", into: str = "tokens") -> DataFrame:
+TOKENS = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("starts", T.ArrayType(T.IntegerType()))])
+
+
+def _row_blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of runs that hold about ``BLOCK_BYTES`` of text."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = total[first - 1] if first else 0
+        stop = max(first + 1, int(np.searchsorted(total, before + BLOCK_BYTES, "right")))
+        yield first, stop - first
+        first = stop
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0] + [len(a) for a in arrays]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(arrays))
+
+
+def encode_texts(docs: DataFrame, rank_file: str, *, text: str = "text", into: str = "tokens",
+                 decoded_into: str | None = None) -> DataFrame:
     """Add ``into``: a struct of token ``ids`` and the byte offsets ``starts`` at which they begin.
 
-    Null and empty texts have no tokens. Rows are encoded where they lie, so
-    repeated rows, empty tables and any other columns pass through; a column
-    already named ``into`` is replaced.
+    ``decoded_into`` names a column for the bytes that the tokens stand for,
+    decoded again in the same pass. Null and empty texts have no tokens. Rows
+    are encoded where they lie, so repeated rows, empty tables and any other
+    columns pass through; columns already named like the new ones are replaced.
     """
     ranks = _shared_ranks(docs.sparkSession, rank_file)
+    added = [T.StructField(into, TOKENS)] + [T.StructField(n, T.BinaryType()) for n in (decoded_into,) if n]
+    kept = [f for f in docs.schema.fields if f.name not in (into, decoded_into)]
 
-    @F.pandas_udf("ids array<int>, starts array<int>")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
-        found = _vocabulary(ranks.value).encode(["" if t is None else t for t in texts])
-        return pd.DataFrame({"ids": [i for i, _ in found], "starts": [s for _, s in found]})
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _vocabulary(ranks.value)
+        for batch in batches:
+            texts = batch.column("_text_to_encode")
+            for first, rows in _row_blocks(texts):
+                found = bpe.encode([t or "" for t in texts.slice(first, rows).to_pylist()])
+                columns = {f.name: batch.column(f.name).slice(first, rows) for f in kept}
+                columns[into] = pa.StructArray.from_arrays([_lists([i for i, _ in found]), _lists([s for _, s in found])], ["ids", "starts"])
+                if decoded_into:
+                    columns[decoded_into] = pa.array([bpe.decode(i, s) for i, s in found], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.withColumn(into, encoded(F.col(text)))
+    return docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(text).alias("_text_to_encode")).mapInArrow(
+        encoded, T.StructType(kept + added))
 
 
 def decode_tokens(docs: DataFrame, rank_file: str, *, tokens: str = "tokens", into: str = "decoded") -> DataFrame:
@@ -302,8 +280,7 @@ def documents_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return digests of both."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    done = decode_tokens(encode_texts(docs, ranks).drop("text"), ranks)
-    return done.select(
+    return encode_texts(docs, ranks, decoded_into="decoded").select(
         "doc_id",
         F.size("tokens.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("tokens.ids", ","), 256).alias("ids_sha256"),
