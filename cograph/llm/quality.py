@@ -25,9 +25,12 @@ ORDER = 3  # symbols of context
 WIDTH = 6  # bits of a symbol
 # The band reaches this many quartile distances beyond the quartiles of a
 # language; that distance counts as LEAST_SPREAD bits per character at least,
-# so that many copies of one text cannot close the band around it.
-REACH = 5.0
-LEAST_SPREAD = 0.1
+# so that many copies of one text cannot close the band around it. Chance moves
+# the average of a short text more, so the band is wider for it, by SHORT_TEXT
+# over the square root of its characters.
+REACH = 3.0
+LEAST_SPREAD = 0.04
+SHORT_TEXT = 4.0
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of the words
 SYMBOLS = b"#*$%&|<>"
@@ -164,7 +167,7 @@ def judge_quality(docs: DataFrame, *, text: str = "text", lang: str = "lang", ke
     failed = (m.n_words < LEAST_WORDS) | (100 * m.n_repeat_words > MOST_REPEATED * m.n_words)
     middle = F.percentile_approx("quality.bits", [0.25, 0.75], 1000)
     bands = rows.where(~failed).groupBy(F.col(lang).alias("_lang")).agg(middle.alias("_q"))
-    spread = F.greatest(F.col("_q")[1] - F.col("_q")[0], F.lit(LEAST_SPREAD)) * REACH
+    spread = F.greatest(F.col("_q")[1] - F.col("_q")[0], F.lit(LEAST_SPREAD)) * REACH + SHORT_TEXT / F.sqrt(m.word_chars)
     within = m.bits.between(F.col("_q")[0] - spread, F.col("_q")[1] + spread)
     judged = rows.join(bands, F.col(lang).eqNullSafe(F.col("_lang")), "left")
     return judged.withColumn("quality", m.withField("base_failed", failed).withField("kept", ~failed & F.coalesce(within, F.lit(False)))).drop("_lang", "_q")
