@@ -115,7 +115,7 @@ def train(docs: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str
     # No text is shorter than a byte, so the sample has a bounded number of keys.
     chosen = usable.join(F.broadcast(materialize(sample)), ["_key", "lang"], "left_semi").select("lang", "_text")
     counted = chosen.mapInPandas(contexts, "lang string, recent long, n long").groupBy("lang", "recent").agg(F.sum("n").alias("n"))
-    return grow_trees(counted.toPandas())
+    return grow_trees(counted.toArrow().to_pandas())
 
 
 def has_letter(text: Column) -> Column:

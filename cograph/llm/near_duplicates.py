@@ -37,7 +37,7 @@ COORDINATES = 128
 # fewer than 90 once in a million pairs.
 MATCHES = 90
 # Pair frequencies are counted in so many slots; their order decides what is posted.
-FREQUENCY_BITS = 20
+FREQUENCY_BITS = 18
 
 _ODD = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -113,7 +113,7 @@ def _postings(classes: DataFrame) -> DataFrame:
         used = np.flatnonzero(total)
         yield pd.DataFrame({"slot": used, "n": total[used]})
 
-    counted = classes.select("signature").mapInPandas(slots, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counted = classes.select("signature").mapInPandas(slots, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     frequency = np.zeros(1 << FREQUENCY_BITS, np.int64)
     frequency[counted.slot] = counted.n
     shared = classes.sparkSession.sparkContext.broadcast(frequency)

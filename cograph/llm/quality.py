@@ -153,7 +153,7 @@ def judge_quality(docs: DataFrame, *, text: str = "text", lang: str = "lang", ke
     ``keep_text=False`` leaves the text out of the result.
     """
     spark = docs.sparkSession
-    counts = count_ngrams(docs, text).toPandas()
+    counts = count_ngrams(docs, text).toArrow().to_pandas()
     model = spark.sparkContext.broadcast(kneser_ney(counts.recent.to_numpy(), counts.n.to_numpy()))
 
     @F.pandas_udf(MEASURES)
