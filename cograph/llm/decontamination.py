@@ -23,32 +23,31 @@ WINDOW = 8
 LEAST_WORDS = 4
 # Share of a question's windows that a document must have.
 LEAST_SHARE = 0.5
-MARKS = ".,;:!?\"()[]{}"
-# Units of measure that become a placeholder.
+# What parts words: white space and punctuation marks.
+PARTING = r"\s.,;:!?\"()\[\]{}"
+# Units of measure that become a placeholder after a number.
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams pound pounds ounce ounces ton tons "
          "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks "
          "month months year years cent cents dollar dollars euro euros percent degree degrees").split()
 
 
-def plain_words(text: Column) -> Column:
-    """The text without punctuation marks, words apart by one space."""
-    return F.trim(F.regexp_replace(F.translate(text, MARKS, ""), r"\s+", " "))
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{PARTING}]+"), "")
 
 
-def template_words(plain: Column) -> Column:
-    """One template word for each word of ``plain_words``."""
-    numbers = F.regexp_replace(plain, r"(?<![^ ])[^ \p{L}]*\d[^ ]*", "<number>")
-    names = F.regexp_replace(numbers, r"(?<![^ ])\p{Lu}[^ ]*", "<name>")
-    return F.split(F.regexp_replace(names, rf"(?<![^ ])({'|'.join(UNITS)})(?![^ ])", "<unit>"), " ")
+def template_words(text: Column) -> Column:
+    """The words of a text with placeholders, one for each word of ``words_of``."""
+    names = F.regexp_replace(text, rf"(?<![^{PARTING}])\p{{Lu}}[^{PARTING}]*", "<name>")
+    numbers = F.regexp_replace(names, rf"(?<![^{PARTING}])[^{PARTING}\p{{L}}]*\d[^{PARTING}]*", "<number>")
+    return words_of(F.regexp_replace(numbers, rf"<number> ({'|'.join(UNITS)})(?![^{PARTING}])", "<number> <unit>"))
 
 
 def _windows(template: Column) -> Column:
-    """Hash of the window that begins at each word."""
+    """Hash of the window that begins at each word; null for texts of fewer words."""
     # As an element of an array, the word hashes are worked out once and not for every window.
     hashes = F.array(F.transform(template, lambda w: F.xxhash64(w)))
-    windows = F.transform(hashes, lambda h: F.transform(
-        F.sequence(F.lit(0), F.size(h) - WINDOW), lambda i: F.xxhash64(*[h[i + k] for k in range(WINDOW)])))[0]
-    return F.when(F.size(template) >= WINDOW, windows)
+    return F.transform(hashes, lambda h: F.when(F.size(h) >= WINDOW, F.transform(
+        F.sequence(F.lit(0), F.size(h) - WINDOW), lambda i: F.xxhash64(*[h[i + k] for k in range(WINDOW)]))))[0]
 
 
 def find_questions(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -62,7 +61,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id"
     nothing. Rows that repeat a question or document are taken once. Empty
     tables give an empty result, and other columns are ignored.
     """
-    asked = benchmark.select(F.col(item).alias("item"), plain_words(F.col(question)).alias("asked")).where("item is not null").distinct()
+    asked = benchmark.select(F.col(item).alias("item"), F.col(question).alias("asked")).where("item is not null and asked is not null").distinct()
     asked = asked.withColumn("_template", template_words(F.col("asked")))
     ordinary = F.transform(F.sequence(F.lit(0), F.size("_template") - 1),
                            lambda i: F.size(F.filter(F.slice("_template", i + 1, WINDOW), lambda w: ~w.startswith("<"))))
@@ -74,20 +73,22 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id"
     wanted = materialize(wanted)
     windows_of = wanted.groupBy("item").agg(F.count("*").alias("_all"))
 
-    plain = docs.select(F.col(key).alias("doc"), plain_words(F.col(text)).alias("plain")).where("doc is not null")
-    found = plain.select("doc", F.posexplode(_windows(template_words(F.col("plain")))).alias("_at", "hash")).join(wanted, "hash")
+    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null")
+    found = texts.select("doc", F.posexplode(_windows(template_words(F.col("text")))).alias("_at", "hash")).join(wanted, "hash")
     placed = found.groupBy("doc", "item", (F.col("_at") - F.col("at")).alias("place")).agg(F.count_distinct("at").alias("_n"))
     likely = materialize(placed.join(windows_of, "item").withColumn("share", F.col("_n") / F.col("_all"))
                          .where(F.col("share") >= LEAST_SHARE).select("doc", "item", "place", "share"))
 
-    compared = likely.join(plain.join(likely.select("doc").distinct(), "doc", "left_semi").distinct(), "doc").join(asked.select("item", "asked"), "item")
-    first = F.greatest(F.col("place"), F.lit(0))
-    theirs, ours = F.slice(F.split("plain", " "), first + 1, F.size(F.split("asked", " ")) + F.least("place", F.lit(0))), F.split("asked", " ")
-    theirs_t, ours_t = F.slice(template_words(F.col("plain")), first + 1, F.size(ours) + F.least("place", F.lit(0))), template_words(F.col("asked"))
-    skip = F.lit(1) - F.least("place", F.lit(0))
+    # Both word for word, from where the question begins (or the document, if it lacks the beginning).
+    compared = (
+        texts.join(likely.select("doc").distinct(), "doc", "left_semi").distinct()
+        .select("doc", words_of(F.col("text")).alias("now"), template_words(F.col("text")).alias("now_t")).join(likely, "doc")
+        .join(asked.select("item", words_of(F.col("asked")).alias("was"), F.col("_template").alias("was_t")), "item")
+    )
+    begin, cut = F.greatest("place", F.lit(0)) + 1, F.greatest(-F.col("place"), F.lit(0)) + 1
     slots = F.filter(F.arrays_zip(
-        F.slice(ours, skip, F.size(ours)).alias("was"), theirs.alias("now"),
-        F.slice(ours_t, skip, F.size(ours)).alias("was_t"), theirs_t.alias("now_t"),
+        *[F.slice(c, cut, F.size("was")).alias(c) for c in ("was", "was_t")],
+        *[F.slice(c, begin, F.size("was") - cut + 1).alias(c) for c in ("now", "now_t")],
     ), lambda s: s.was_t.startswith("<") & (s.was_t == s.now_t))
     values = F.array_distinct(F.transform(slots, lambda s: F.struct(s.was.alias("was"), s.now.alias("now"))))
     return (
