@@ -11,8 +11,11 @@ sets are alike, so those worth comparing agree in ``MATCHES`` at least.
   come from passages that many texts quote, need no posting.
 * Under each pair, everything is first compared with the most typical class
   alone, which ties a large group of copies together with as many comparisons as
-  it has members. Only classes that this leaves in different groups are then
-  compared with each other.
+  it has members.
+* Classes that this leaves in different groups get a longer signature, whose
+  coordinates are posted ``BAND`` at a time. A group of texts that were all
+  changed in different places then yields few candidates, though all its members
+  are somewhat alike.
 * Candidates that agree in ``MATCHES`` coordinates are confirmed on their full sets.
 """
 
@@ -36,6 +39,10 @@ COORDINATES = 128
 # At a similarity of 0.85 signatures agree in 109 coordinates on average, and in
 # fewer than 90 once in a million pairs.
 MATCHES = 90
+# At a similarity of 0.85 two texts share none of the BANDS runs of BAND
+# coordinates once in 19,000 pairs; at 0.6 they share one in every 110th pair.
+BAND = 20
+BANDS = 250
 # Pair frequencies are counted in so many slots; their order decides what is posted.
 FREQUENCY_BITS = 18
 
@@ -133,13 +140,8 @@ def _postings(classes: DataFrame) -> DataFrame:
     return classes.select("id", "signature").mapInPandas(posted, "pair long, id long, typical double")
 
 
-def _confirmed(candidates: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The candidates (a, b) that agree in enough coordinates and are alike on their full sets."""
-    @F.pandas_udf("int")
-    def agreeing(a: pd.Series, b: pd.Series) -> pd.Series:
-        x, y = (np.frombuffer(b"".join(s), np.uint32).reshape(-1, COORDINATES) for s in (a, b))
-        return pd.Series((x == y).sum(1))
-
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, shingles`` of the texts with the given ids."""
     @F.pandas_udf("array<long>")
     def full_set(texts: pd.Series) -> pd.Series:
         out = []
@@ -148,6 +150,16 @@ def _confirmed(candidates: DataFrame, classes: DataFrame, docs: DataFrame, perce
             out += np.split(shingles.view(np.int64), starts[1:-1])
         return pd.Series(out, dtype=object)
 
+    return docs.join(ids.distinct(), "id", "left_semi").dropDuplicates(["id"]).select("id", full_set("text").alias("shingles"))
+
+
+def _confirmed(candidates: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The candidates (a, b) that agree in enough coordinates and are alike on their full sets."""
+    @F.pandas_udf("int")
+    def agreeing(a: pd.Series, b: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(s), np.uint32).reshape(-1, COORDINATES) for s in (a, b))
+        return pd.Series((x == y).sum(1))
+
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         def test(x: np.ndarray, y: np.ndarray) -> bool:
@@ -161,11 +173,30 @@ def _confirmed(candidates: DataFrame, classes: DataFrame, docs: DataFrame, perce
         return pairs
 
     likely = materialize(both(candidates, classes, "signature").where(agreeing("_a", "_b") >= MATCHES).select("a", "b"))
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", full_set("text").alias("shingles")))
     return materialize(both(likely, sets, "shingles").where(alike("_a", "_b")).select("a", "b"))
 
 
+def _bands(sets: DataFrame) -> DataFrame:
+    """``band, id, group``: each class of (id, group, shingles) under its runs of coordinates."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scramble = mixed(np.arange(1, BANDS * BAND + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                rows = batch.iloc[first:first + 500]
+                shingles = np.concatenate(rows["shingles"].to_list()).view(np.uint64)
+                begins = np.cumsum([0] + [len(x) for x in rows["shingles"]])[:-1]
+                keys = np.empty((len(rows), BANDS), np.uint64)
+                for b in range(BANDS):
+                    key = np.full(len(rows), b, np.uint64)
+                    for k in range(b * BAND, (b + 1) * BAND):
+                        key = mixed(key + np.minimum.reduceat((shingles * scramble[k]) >> np.uint64(32), begins))
+                    keys[:, b] = key
+                yield pd.DataFrame({"band": keys.ravel().view(np.int64), "id": np.repeat(rows["id"].to_numpy(), BANDS),
+                                    "group": np.repeat(rows["group"].to_numpy(), BANDS)})
+
+    return sets.select("id", "group", "shingles").mapInPandas(run, "band long, id long, group long")
+
+
 def _pair(x: Column, y: Column) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
@@ -189,17 +220,20 @@ def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "
     posted = materialize(_postings(classes))
     hubs = posted.groupBy("pair").agg(F.max(F.struct("typical", F.col("id").alias("hub"))).alias("_h"), F.count("*").alias("_n")).where("_n > 1")
     shared = materialize(posted.join(hubs.select("pair", "_h.hub"), "pair").select("pair", "id", "hub"))
+    sets = materialize(_full_sets(texts, shared.select("id")))
     starred = shared.where("id <> hub").select(*_pair(F.col("id"), F.col("hub"))).distinct()
-    links = _confirmed(starred, classes, texts, percent)
-
-    groups = materialize(connected_components(links))
-    for name in ("id", "hub"):
-        tied = groups.select(F.col("id").alias(name), F.col("component").alias(f"_{name}"))
-        shared = shared.join(tied, name, "left").withColumn(f"_{name}", F.coalesce(f"_{name}", name))
-    shared = materialize(shared)
-    apart = shared.where("_id <> _hub").select("pair", F.col("id").alias("other"), F.col("_id").alias("_other"))
-    across = shared.where("id <> hub").join(apart, "pair").where("_id <> _other").select(*_pair(F.col("id"), F.col("other"))).distinct()
-    links = links.unionAll(_confirmed(across, classes, texts, percent))
+    links = _confirmed(starred, classes, sets, percent)
+
+    tied = materialize(connected_components(links))
+    grouped = shared.join(tied, "id", "left").select("pair", "id", F.coalesce("component", "id").alias("group"))
+    several = grouped.groupBy("pair").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).where("_a <> _b").select("pair")
+    apart = grouped.join(several, "pair", "left_semi").select("id", "group").distinct()
+    bands = materialize(_bands(sets.join(apart, "id")))
+    met = bands.groupBy("band").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).where("_a <> _b").select("band")
+    bands = materialize(bands.join(met, "band", "left_semi"))
+    others = bands.select("band", F.col("id").alias("other"), F.col("group").alias("_other"))
+    across = bands.join(others, "band").where(F.col("group") < F.col("_other")).select(*_pair(F.col("id"), F.col("other"))).distinct()
+    links = links.unionAll(_confirmed(across, classes, sets, percent))
 
     groups = connected_components(links)
     classed = classes.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("_component"))
