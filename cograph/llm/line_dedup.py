@@ -35,11 +35,12 @@ def split_lines(text: Column) -> Column:
 def _windows(docs: DataFrame) -> DataFrame:
     """``doc, line, hash``: the windows of each document, by the number of their first line."""
     lines = F.transform(split_lines(F.col("text")), lambda x: F.trim(x))
-    numbered = docs.select("doc", lines.alias("lines")).where(F.size("lines") >= WINDOW)
-    windows = F.transform(F.arrays_zip(*[F.slice("lines", F.lit(k + 1), F.size("lines") - (WINDOW - 1)).alias(f"l{k}") for k in range(WINDOW)]),
-                          lambda w: F.when(sum(F.length(w[f"l{k}"]) for k in range(WINDOW)) >= LEAST_CHARS,
-                                           F.xxhash64(*[w[f"l{k}"] for k in range(WINDOW)])))
-    return numbered.select("doc", F.posexplode(windows).alias("line", "hash")).where("hash is not null")
+    # As elements of an array, the hashes and lengths are worked out once for each line and not for every window.
+    each = F.array(F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("chars"))))
+    windows = F.transform(each, lambda x: F.when(F.size(x) >= WINDOW, F.transform(
+        F.sequence(F.lit(0), F.size(x) - WINDOW),
+        lambda i: F.when(sum(x[i + k].chars for k in range(WINDOW)) >= LEAST_CHARS, F.xxhash64(*[x[i + k].hash for k in range(WINDOW)])))))[0]
+    return docs.select("doc", F.posexplode(windows).alias("line", "hash")).where("hash is not null")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     ``docs`` has a unique ``doc`` and a ``text``.
     """
-    windows = _windows(docs)
+    windows = materialize(_windows(docs))  # used twice: to find repeats, and to find where they are
     place = F.struct("doc", "line")
     repeated = materialize(windows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("_n")).where("_n > 1").select("hash", "first"))
     later = windows.join(repeated, "hash").where(place != F.col("first"))
