@@ -2,25 +2,26 @@
 
 Every text has a set of distinct word shingles and a signature of
 ``COORDINATES`` minima. Two texts agree in about as many coordinates as their
-sets are alike, so those worth comparing agree in ``MATCHES`` at least.
+sets are alike, so those worth comparing agree in ``least_matches`` at least.
 
 * Texts with equal sets form one class; only one of each goes on.
 * A class is posted under its rarest coordinate-value pairs. Two signatures that
-  agree in ``MATCHES`` coordinates must share one of the
-  ``COORDINATES - MATCHES + 1`` rarest pairs of each, so the frequent ones, which
+  agree in ``least_matches`` coordinates must share one of the
+  ``COORDINATES - least_matches + 1`` rarest pairs of each, so the frequent ones, which
   come from passages that many texts quote, need no posting.
 * Under each pair, everything is first compared with the most typical class
   alone, which ties a large group of copies together with as many comparisons as
   it has members.
 * Classes that this leaves in different groups get a longer signature, whose
-  coordinates are posted ``BAND`` at a time. A group of texts that were all
+  coordinates are posted several at a time. A group of texts that were all
   changed in different places then yields few candidates, though all its members
   are somewhat alike.
-* Candidates that agree in ``MATCHES`` coordinates are confirmed on their full sets.
+* Candidates that agree in ``least_matches`` coordinates are confirmed on their full sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,16 +37,23 @@ from cograph.workers import ship_package
 
 SHINGLE_WORDS = 5
 COORDINATES = 128
-# At a similarity of 0.85 signatures agree in 109 coordinates on average, and in
-# fewer than 90 once in a million pairs.
-MATCHES = 90
-# At a similarity of 0.85 two texts share none of the BANDS runs of BAND
-# coordinates once in 19,000 pairs; at 0.6 they share one in every 110th pair.
-BAND = 20
+# Runs of coordinates of the longer signature.
 BANDS = 250
 # Pair frequencies are counted in so many slots; their order decides what is posted.
 FREQUENCY_BITS = 18
 
+
+def least_matches(percent: int) -> int:
+    """Coordinates in which all but one in 600,000 pairs of that similarity agree at least."""
+    p = percent / 100
+    return int(COORDINATES * p - 4.65 * math.sqrt(COORDINATES * p * (1 - p)))
+
+
+def band_width(percent: int) -> int:
+    """Length of a run so that all but one in 20,000 pairs of that similarity share one of ``BANDS`` runs."""
+    return int(math.log(10 / BANDS) / math.log(min(percent, 95) / 100))
+
+
 _ODD = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -108,7 +116,7 @@ def _pairs_of(signature: bytes) -> np.ndarray:
     return mixed(np.frombuffer(signature, np.uint32).astype(np.uint64) + (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)))
 
 
-def _postings(classes: DataFrame) -> DataFrame:
+def _postings(classes: DataFrame, matches: int) -> DataFrame:
     """``pair, id, typical``: each class under its rarest coordinate-value pairs."""
     shift = np.uint64(64 - FREQUENCY_BITS)
 
@@ -126,7 +134,7 @@ def _postings(classes: DataFrame) -> DataFrame:
     shared = classes.sparkSession.sparkContext.broadcast(frequency)
 
     def posted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = COORDINATES - MATCHES + 1
+        n = COORDINATES - matches + 1
         for batch in batches:
             pairs, typical = [], []
             for s in batch["signature"]:
@@ -172,14 +180,14 @@ def _confirmed(candidates: DataFrame, classes: DataFrame, sets: DataFrame, perce
             pairs = pairs.join(values.select(F.col("id").alias(side), F.col(value).alias(f"_{side}")), side)
         return pairs
 
-    likely = materialize(both(candidates, classes, "signature").where(agreeing("_a", "_b") >= MATCHES).select("a", "b"))
+    likely = materialize(both(candidates, classes, "signature").where(agreeing("_a", "_b") >= least_matches(percent)).select("a", "b"))
     return materialize(both(likely, sets, "shingles").where(alike("_a", "_b")).select("a", "b"))
 
 
-def _bands(sets: DataFrame) -> DataFrame:
+def _bands(sets: DataFrame, width: int) -> DataFrame:
     """``band, id, group``: each class of (id, group, shingles) under its runs of coordinates."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scramble = mixed(np.arange(1, BANDS * BAND + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
+        scramble = mixed(np.arange(1, BANDS * width + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows = batch.iloc[first:first + 500]
@@ -188,7 +196,7 @@ def _bands(sets: DataFrame) -> DataFrame:
                 keys = np.empty((len(rows), BANDS), np.uint64)
                 for b in range(BANDS):
                     key = np.full(len(rows), b, np.uint64)
-                    for k in range(b * BAND, (b + 1) * BAND):
+                    for k in range(b * width, (b + 1) * width):
                         key = mixed(key + np.minimum.reduceat((shingles * scramble[k]) >> np.uint64(32), begins))
                     keys[:, b] = key
                 yield pd.DataFrame({"band": keys.ravel().view(np.int64), "id": np.repeat(rows["id"].to_numpy(), BANDS),
@@ -217,7 +225,7 @@ def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "
     first = F.min(F.struct("id", "signature")).alias("_first")
     classes = materialize(signed.where("digest is not null").groupBy("digest").agg(first).select("digest", "_first.*"))
 
-    posted = materialize(_postings(classes))
+    posted = materialize(_postings(classes, least_matches(percent)))
     hubs = posted.groupBy("pair").agg(F.max(F.struct("typical", F.col("id").alias("hub"))).alias("_h"), F.count("*").alias("_n")).where("_n > 1")
     shared = materialize(posted.join(hubs.select("pair", "_h.hub"), "pair").select("pair", "id", "hub"))
     sets = materialize(_full_sets(texts, shared.select("id")))
@@ -228,7 +236,7 @@ def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "
     grouped = shared.join(tied, "id", "left").select("pair", "id", F.coalesce("component", "id").alias("group"))
     several = grouped.groupBy("pair").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).where("_a <> _b").select("pair")
     apart = grouped.join(several, "pair", "left_semi").select("id", "group").distinct()
-    bands = materialize(_bands(sets.join(apart, "id")))
+    bands = materialize(_bands(sets.join(apart, "id"), band_width(percent)))
     met = bands.groupBy("band").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).where("_a <> _b").select("band")
     bands = materialize(bands.join(met, "band", "left_semi"))
     others = bands.select("band", F.col("id").alias("other"), F.col("group").alias("_other"))
