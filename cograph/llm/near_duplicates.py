@@ -6,16 +6,17 @@ sets are alike, so those worth comparing agree in ``least_matches`` at least.
 
 * Texts with equal sets form one class; only one of each goes on.
 * A class is posted under its rarest coordinate-value pairs. Two signatures that
-  agree in ``least_matches`` coordinates must share one of the
-  ``COORDINATES - least_matches + 1`` rarest pairs of each, so the frequent ones, which
-  come from passages that many texts quote, need no posting.
-* Under each pair, everything is first compared with the most typical class
-  alone, which ties a large group of copies together with as many comparisons as
-  it has members.
-* Classes that this leaves in different groups get a longer signature, whose
-  coordinates are posted several at a time. A group of texts that were all
-  changed in different places then yields few candidates, though all its members
-  are somewhat alike.
+  agree in ``least_matches`` coordinates have ``COLLISIONS`` pairs in common
+  among the ``COORDINATES - least_matches + COLLISIONS`` rarest of each, so the
+  frequent ones, from passages that many texts quote, need no posting.
+* Two classes that meet under ``COLLISIONS`` pairs are compared. Under a pair
+  that more than ``LARGE`` classes have, everything is compared with the most
+  typical class alone, which ties a large group of copies together with as many
+  comparisons as it has members.
+* Classes under such a pair that this leaves in different groups get a longer
+  signature, whose coordinates are posted several at a time. A group of texts
+  that were all changed in different places then yields few candidates, though
+  all its members are somewhat alike.
 * Candidates that agree in ``least_matches`` coordinates are confirmed on their full sets.
 """
 
@@ -37,8 +38,10 @@ from cograph.workers import ship_package
 
 SHINGLE_WORDS = 5
 COORDINATES = 128
+COLLISIONS = 8
+LARGE = 20
 # Runs of coordinates of the longer signature.
-BANDS = 250
+BANDS = 500
 # Pair frequencies are counted in so many slots; their order decides what is posted.
 FREQUENCY_BITS = 18
 
@@ -134,7 +137,7 @@ def _postings(classes: DataFrame, matches: int) -> DataFrame:
     shared = classes.sparkSession.sparkContext.broadcast(frequency)
 
     def posted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = COORDINATES - matches + 1
+        n = COORDINATES - matches + COLLISIONS
         for batch in batches:
             pairs, typical = [], []
             for s in batch["signature"]:
@@ -161,13 +164,25 @@ def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.distinct(), "id", "left_semi").dropDuplicates(["id"]).select("id", full_set("text").alias("shingles"))
 
 
-def _confirmed(candidates: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidates (a, b) that agree in enough coordinates and are alike on their full sets."""
+def _both(pairs: DataFrame, values: DataFrame, value: str) -> DataFrame:
+    """Add the value of either side as ``_a`` and ``_b``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(values.select(F.col("id").alias(side), F.col(value).alias(f"_{side}")), side)
+    return pairs
+
+
+def _agreeing(candidates: DataFrame, classes: DataFrame, matches: int) -> DataFrame:
+    """The candidates (a, b) whose signatures agree in enough coordinates."""
     @F.pandas_udf("int")
     def agreeing(a: pd.Series, b: pd.Series) -> pd.Series:
         x, y = (np.frombuffer(b"".join(s), np.uint32).reshape(-1, COORDINATES) for s in (a, b))
         return pd.Series((x == y).sum(1))
 
+    return materialize(_both(candidates, classes, "signature").where(agreeing("_a", "_b") >= matches).select("a", "b"))
+
+
+def _alike(likely: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that are alike on their full sets."""
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         def test(x: np.ndarray, y: np.ndarray) -> bool:
@@ -175,13 +190,7 @@ def _confirmed(candidates: DataFrame, classes: DataFrame, sets: DataFrame, perce
             return 100 * common >= percent * (len(x) + len(y) - common)
         return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
 
-    def both(pairs: DataFrame, values: DataFrame, value: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(values.select(F.col("id").alias(side), F.col(value).alias(f"_{side}")), side)
-        return pairs
-
-    likely = materialize(both(candidates, classes, "signature").where(agreeing("_a", "_b") >= least_matches(percent)).select("a", "b"))
-    return materialize(both(likely, sets, "shingles").where(alike("_a", "_b")).select("a", "b"))
+    return materialize(_both(likely, sets, "shingles").where(alike("_a", "_b")).select("a", "b"))
 
 
 def _bands(sets: DataFrame, width: int) -> DataFrame:
@@ -225,23 +234,28 @@ def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "
     first = F.min(F.struct("id", "signature")).alias("_first")
     classes = materialize(signed.where("digest is not null").groupBy("digest").agg(first).select("digest", "_first.*"))
 
-    posted = materialize(_postings(classes, least_matches(percent)))
+    matches = least_matches(percent)
+    posted = materialize(_postings(classes, matches))
     hubs = posted.groupBy("pair").agg(F.max(F.struct("typical", F.col("id").alias("hub"))).alias("_h"), F.count("*").alias("_n")).where("_n > 1")
-    shared = materialize(posted.join(hubs.select("pair", "_h.hub"), "pair").select("pair", "id", "hub"))
-    sets = materialize(_full_sets(texts, shared.select("id")))
-    starred = shared.where("id <> hub").select(*_pair(F.col("id"), F.col("hub"))).distinct()
-    links = _confirmed(starred, classes, sets, percent)
+    shared = materialize(posted.join(hubs.select("pair", "_h.hub", "_n"), "pair").select("pair", "id", "hub", "_n"))
+    few, many = shared.where(F.col("_n") <= LARGE), shared.where(F.col("_n") > LARGE)
+    met = few.select("pair", F.col("id").alias("a")).join(few.select("pair", F.col("id").alias("b")), "pair").where("a < b")
+    candidates = met.groupBy("a", "b").count().where(F.col("count") >= COLLISIONS).select("a", "b").unionAll(
+        many.where("id <> hub").select(*_pair(F.col("id"), F.col("hub")))).distinct()
+    likely = _agreeing(candidates, classes, matches)
+    sets = materialize(_full_sets(texts, likely.select(F.explode(F.array("a", "b")).alias("id")).unionAll(many.select("id"))))
+    links = _alike(likely, sets, percent)
 
     tied = materialize(connected_components(links))
-    grouped = shared.join(tied, "id", "left").select("pair", "id", F.coalesce("component", "id").alias("group"))
+    grouped = many.join(tied, "id", "left").select("pair", "id", F.coalesce("component", "id").alias("group"))
     several = grouped.groupBy("pair").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).where("_a <> _b").select("pair")
     apart = grouped.join(several, "pair", "left_semi").select("id", "group").distinct()
     bands = materialize(_bands(sets.join(apart, "id"), band_width(percent)))
-    met = bands.groupBy("band").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).where("_a <> _b").select("band")
-    bands = materialize(bands.join(met, "band", "left_semi"))
+    mixed_bands = bands.groupBy("band").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).where("_a <> _b").select("band")
+    bands = bands.join(mixed_bands, "band", "left_semi")
     others = bands.select("band", F.col("id").alias("other"), F.col("group").alias("_other"))
     across = bands.join(others, "band").where(F.col("group") < F.col("_other")).select(*_pair(F.col("id"), F.col("other"))).distinct()
-    links = links.unionAll(_confirmed(across, classes, sets, percent))
+    links = links.unionAll(_alike(_agreeing(across, classes, matches), sets, percent))
 
     groups = connected_components(links)
     classed = classes.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("_component"))
