@@ -305,8 +305,7 @@ def pagerank_converged(
                             return after
                         prev, cur, residuals = guess, after, [res_guess]
             prev = cur
-        log.warning("no convergence within %d steps", max_iterations)
-        return prev
+        raise RuntimeError(f"no scores within the stated error after {max_iterations} steps")
 
     try:
         return solve()

@@ -31,11 +31,13 @@ class Parsed:
 _NAME = r"[^\t,|\[\]]+"
 # A decimal number: digits with an optional fraction.
 _NUM = r"[0-9]+(?:\.[0-9]+)?"
-_ENTRY = f"{_NAME},{_NUM}"
-_ADJ_LINE = rf"^({_NAME})\t\[((?:{_ENTRY}(?:\|{_ENTRY})*)?)\]\z"
-_RANK_LINE = rf"^({_NAME})\t({_NUM})#({_ENTRY}(?:\|{_ENTRY})*)\z"
+_ENTRY = rf"^{_NAME},{_NUM}\z"
+# Lists are taken whole and checked entry by entry after splitting: a pattern
+# that repeats a group recurses once per entry, which a hub's line does not survive.
+_ADJ_LINE = rf"^({_NAME})\t\[([^\t\[\]]*)\]\z"
+_RANK_LINE = rf"^({_NAME})\t({_NUM})#([^\t\[\]]+)\z"
 _COUNT_LINE = r"^<([^<>,\t]+),([^<>,\t]+)>\t([0-9]+)\z"
-_LABEL_LINE = r"^([^\t]+)\t([^\t]+)\z"
+_LABEL_LINE = r"^([^\t]+)\t(?!#\z)([^\t]+)\z"
 
 WEIGHT_DECIMAL = "decimal(38,18)"
 
@@ -65,16 +67,18 @@ def parse_count_lines(count_lines: DataFrame) -> Parsed:
     return Parsed(valid, rejects)
 
 
-def _entries(list_text: str) -> F.Column:
-    """Split ``dst,weight|dst,weight`` into an array of ``(dst, weight_text)``."""
-    parts = F.split(F.col(list_text), r"[|]")
-    return F.transform(
-        F.filter(parts, lambda p: p != ""),
-        lambda p: F.struct(
-            F.substring_index(p, ",", 1).alias("dst"),
-            F.substring_index(p, ",", -1).alias("wtext"),
-        ),
-    )
+def _parts(list_text: str) -> F.Column:
+    """The entries of ``dst,weight|dst,weight`` as written; an empty list has none, a trailing pipe an empty one."""
+    return F.when(F.col(list_text) == "", F.array().cast("array<string>")).otherwise(F.split(F.col(list_text), r"[|]", -1))
+
+
+def _with_entries(rows: DataFrame) -> DataFrame:
+    """Add ``_e``, the entries of ``_list`` as ``(dst, wtext)``, and whether the line is well-formed."""
+    rows = rows.withColumn("_parts", _parts("_list")).withColumn("_e", F.transform("_parts", lambda p: F.struct(
+        F.substring_index(p, ",", 1).alias("dst"), F.substring_index(p, ",", -1).alias("wtext"))))
+    sound = F.forall("_parts", lambda p: p.rlike(_ENTRY))
+    once = F.size(F.array_distinct(F.transform("_e", lambda x: x["dst"]))) == F.size("_e")
+    return rows.withColumn("_well_formed", (F.col("_id") != "") & sound & once).drop("_parts")
 
 
 def _unique_id_lines(rows: DataFrame, well_formed: F.Column) -> tuple[DataFrame, DataFrame]:
@@ -103,11 +107,8 @@ def parse_adjacency_lines(graph_lines: DataFrame) -> Parsed:
     a ``[]`` line contributes its id through :func:`given_vertices`.
     """
     rows = _clean(graph_lines).withColumn("_id", F.regexp_extract("_line", _ADJ_LINE, 1))
-    rows = rows.withColumn("_list", F.regexp_extract("_line", _ADJ_LINE, 2)).withColumn("_e", _entries("_list"))
-    well_formed = (F.col("_id") != "") & (
-        F.size(F.array_distinct(F.transform("_e", lambda x: x["dst"]))) == F.size("_e")
-    )
-    good, bad = _unique_id_lines(rows, well_formed)
+    rows = _with_entries(rows.withColumn("_list", F.regexp_extract("_line", _ADJ_LINE, 2)))
+    good, bad = _unique_id_lines(rows, F.col("_well_formed"))
     good = good.dropDuplicates(["_id"])
     edges = good.select(F.col("_id").alias("src"), F.explode("_e").alias("_x"), "line_id").select(
         "src",
@@ -132,15 +133,11 @@ def parse_rank_lines(rank_lines: DataFrame) -> Parsed:
     entry, a repeated dst or an id with two different lines is rejected.
     """
     rows = _clean(rank_lines).withColumn("_id", F.regexp_extract("_line", _RANK_LINE, 1))
-    rows = (
+    rows = _with_entries(
         rows.withColumn("_score", F.regexp_extract("_line", _RANK_LINE, 2))
         .withColumn("_list", F.regexp_extract("_line", _RANK_LINE, 3))
-        .withColumn("_e", _entries("_list"))
-    )
-    well_formed = (F.col("_id") != "") & (
-        F.size(F.array_distinct(F.transform("_e", lambda x: x["dst"]))) == F.size("_e")
     )
-    good, bad = _unique_id_lines(rows, well_formed)
+    good, bad = _unique_id_lines(rows, F.col("_well_formed"))
     good = good.dropDuplicates(["_id"])
     valid = good.select(
         F.col("_id").alias("id"),

@@ -109,15 +109,17 @@ class StateRing:
         return out
 
 
-# Target size of one partition of a persisted loop table.
+# Largest and smallest size, as written, of one partition of a persisted loop table.
 BYTES_PER_PARTITION = 128 * 1024 * 1024
+LEAST_BYTES_PER_PARTITION = 2 * 1024 * 1024
 
 
 def co_partitioned(df: DataFrame, key: str) -> DataFrame:
     """Write ``df``, then hash-partition it on ``key`` once and keep it persisted.
 
-    The partition count follows the written size (about
-    ``BYTES_PER_PARTITION`` each, at most ``spark.sql.shuffle.partitions``).
+    The partition count follows the written size: one for each core while
+    partitions hold ``LEAST_BYTES_PER_PARTITION``, and as many as it takes to
+    keep each under ``BYTES_PER_PARTITION``.
 
     Loops that join this table on ``key`` every round then move only the
     other (vertex-sized) side; a lost cached block is rebuilt from the
@@ -125,7 +127,7 @@ def co_partitioned(df: DataFrame, key: str) -> DataFrame:
     """
     spark = df.sparkSession
     written = materialize(df)
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = int(str(written._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    n = max(1, min(limit, -(-size // BYTES_PER_PARTITION)))
+    cores = spark.sparkContext.defaultParallelism
+    n = max(1, min(cores, size // LEAST_BYTES_PER_PARTITION), -(-size // BYTES_PER_PARTITION))
     return written.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,13 +1,12 @@
 """Merge pair-count files into a maintained table as they arrive, each file once.
 
 Deliveries of ``count_lines`` rows land as Parquet files in a folder. A
-streaming query picks them up; each micro-batch parses the lines, drops
-files already merged (an anti-join with the files present in the store) and
-appends one aggregated row per ``(file_name, src, dst)`` to the store in a
-single write. Because the store itself records which files it holds, and a
-write commits atomically, a re-delivered file, a replayed micro-batch or a
-restart after a stop never counts a file twice. The maintained table is the
-store summed per pair.
+streaming query picks them up; each micro-batch parses the lines and appends
+them to the store under their file name and line number. Reading the maintained
+table takes every line of a file once and sums up the pairs. A file may
+therefore come in several parts, in any order, more than once, or be cut short
+and delivered again: no line is lost and none counts twice. Nothing that was
+merged before is read again when a delivery comes.
 """
 
 from __future__ import annotations
@@ -19,34 +18,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cograph.sources.parsers import parse_count_lines
 from cograph.sources.tables import SCHEMAS
-from cograph.storage import path_exists
 
 STORE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
     T.StructField("src", T.StringType()),
     T.StructField("dst", T.StringType()),
     T.StructField("cnt", T.LongType()),
 ])
 
 
-def merge_delivery(spark: SparkSession, delivery: DataFrame, store: str) -> None:
-    """Merge one delivery of ``count_lines`` rows into the store, skipping merged files."""
-    per_file = parse_count_lines(delivery).valid.groupBy("file_name", "src", "dst").agg(
-        F.sum("cnt").cast("long").alias("cnt")
-    )
-    if path_exists(spark, store):
-        merged_files = spark.read.schema(STORE_SCHEMA).parquet(store).select("file_name").distinct()
-        per_file = per_file.join(merged_files, on="file_name", how="left_anti")
-    per_file.write.mode("append").parquet(store)
+def merge_delivery(delivery: DataFrame, store: str) -> None:
+    """Append the valid lines of one delivery of ``count_lines`` rows to the store."""
+    parse_count_lines(delivery).valid.select(*STORE_SCHEMA.names).write.mode("append").parquet(store)
 
 
 def count_file_stream(
     spark: SparkSession, landing: str, store: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
-    """Merge every delivery landing in ``landing`` into ``store``, one file at a time."""
-    rows = spark.readStream.schema(SCHEMAS["count_lines"]).option("maxFilesPerTrigger", 1).parquet(landing)
+    """Merge every delivery landing in ``landing`` into ``store``."""
+    rows = spark.readStream.schema(SCHEMAS["count_lines"]).parquet(landing)
     writer = (
-        rows.writeStream.foreachBatch(lambda batch, _id: merge_delivery(batch.sparkSession, batch, store))
+        rows.writeStream.foreachBatch(lambda batch, _id: merge_delivery(batch, store))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -54,9 +47,9 @@ def count_file_stream(
 
 
 def merged_counts(spark: SparkSession, store: str) -> DataFrame:
-    """The maintained table: ``(src, dst, cnt, files)`` summed over distinct files."""
+    """The maintained table: ``(src, dst, cnt, files)`` summed over the distinct lines of all files."""
     return (
-        spark.read.schema(STORE_SCHEMA).parquet(store)
+        spark.read.schema(STORE_SCHEMA).parquet(store).dropDuplicates(["file_name", "line_no"])
         .groupBy("src", "dst")
         .agg(F.sum("cnt").cast("long").alias("cnt"), F.count_distinct("file_name").alias("files"))
     )

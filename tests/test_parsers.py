@@ -72,3 +72,24 @@ def test_label_lines(spark):
         ("labels/sync-0/15/p", "a", "b"),
     ]
     assert [r.line_id for r in parsed.rejects.collect()] == [2]
+
+
+def test_hub_lines(spark):
+    links = "|".join(f"v{i},0.0001" for i in range(100_000))
+    graph = spark.createDataFrame(
+        [(0, "graph/part", f"hub\t[{links}]"), (1, "graph/part", f"trailing\t[{links}|]"), (2, "graph/part", f"again\t[{links}|v7,0.5]")],
+        SCHEMAS["graph_lines"])
+    parsed = parsers.parse_adjacency_lines(graph)
+    assert parsed.valid.groupBy("src").count().collect() == [("hub", 100_000)]
+    assert sorted(r.line_id for r in parsed.rejects.collect()) == [1, 2]
+    ranks = spark.createDataFrame([(0, "rank/part", 7, f"hub\t1.5#{links}"), (1, "rank/part", 7, f"bad\t1.5#{links}|")], SCHEMAS["rank_lines"])
+    parsed = parsers.parse_rank_lines(ranks)
+    assert [(r.id, len(r.neighbors)) for r in parsed.valid.collect()] == [("hub", 100_000)]
+    assert [r.line_id for r in parsed.rejects.collect()] == [1]
+
+
+def test_a_lone_hash_is_no_label(spark):
+    df = spark.createDataFrame([(0, "labels/a", 10, "a\t#"), (1, "labels/a", 10, "b\t##")], SCHEMAS["label_lines"])
+    parsed = parsers.parse_label_lines(df)
+    assert [(r.id, r.label) for r in parsed.valid.collect()] == [("b", "#")]
+    assert [r.line_id for r in parsed.rejects.collect()] == [0]

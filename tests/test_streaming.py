@@ -76,8 +76,22 @@ def test_count_files_merge_once(spark):
     df = spark.createDataFrame(rows, SCHEMAS["count_lines"])
     store = f"{base}/store"
     r1 = df.where(F.col("file_name") == "counts/r1/part")
-    count_merge.merge_delivery(spark, r1, store)
-    count_merge.merge_delivery(spark, df, store)
-    count_merge.merge_delivery(spark, r1, store)
+    count_merge.merge_delivery(r1, store)
+    count_merge.merge_delivery(df, store)
+    count_merge.merge_delivery(r1, store)
     got = {(r.src, r.dst): (r.cnt, r.files) for r in count_merge.merged_counts(spark, store).collect()}
     assert got == {("a", "b"): (7, 2), ("b", "a"): (2, 1)}
+
+
+def test_count_file_in_parts_delivered_again(spark):
+    base = tempfile.mkdtemp(prefix="merge-parts-")
+    rows = [(i, "counts/r1/part", i, f"<a{i % 10},b>\t{i}") for i in range(1, 101)]
+    df = spark.createDataFrame(rows, SCHEMAS["count_lines"])
+    df.repartition(4).write.parquet(f"{base}/landing/first")
+    store, checkpoint = f"{base}/store", f"{base}/checkpoint"
+    count_merge.merge_delivery(df.where("line_no <= 30"), store)  # a delivery that was cut short
+    run(count_merge.count_file_stream(spark, f"{base}/landing/*", store, checkpoint))
+    df.repartition(2).write.parquet(f"{base}/landing/again")
+    run(count_merge.count_file_stream(spark, f"{base}/landing/*", store, checkpoint))
+    got = {r.src: (r.cnt, r.files) for r in count_merge.merged_counts(spark, store).collect()}
+    assert got == {f"a{d}": (sum(i for i in range(1, 101) if i % 10 == d), 1) for d in range(10)}
