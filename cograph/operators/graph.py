@@ -22,7 +22,13 @@ def cooccurrence_counts(mentions: DataFrame) -> DataFrame:
     result is symmetric and has no self-pairs.
     """
     pairs = mention_pairs(mentions, keep=())
-    return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("cnt"))
+    return _both_directions(pairs.where("src < dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def _both_directions(counts: DataFrame) -> DataFrame:
+    """Mirror counts of ``src < dst``: only one direction of a symmetric count needs a shuffle."""
+    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return counts.select(F.explode(ends).alias("_p"), "cnt").select("_p.src", "_p.dst", "cnt")
 
 
 def basket_counts(items: DataFrame, unit: str, entity: str) -> DataFrame:
@@ -41,8 +47,8 @@ def basket_counts(items: DataFrame, unit: str, entity: str) -> DataFrame:
     )
     left = items.select("_u", F.col("_e").alias("src"))
     right = items.select("_u", F.col("_e").alias("dst"))
-    pairs = left.join(right, on="_u").where(F.col("src") != F.col("dst"))
-    return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("cnt"))
+    pairs = left.join(right, on="_u").where("src < dst")
+    return _both_directions(pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("cnt")))
 
 
 def merge_pair_counts(*counts: DataFrame) -> DataFrame:

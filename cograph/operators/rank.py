@@ -196,8 +196,9 @@ def pagerank_quantized(
     edges: DataFrame,
     max_iterations: int = 100,
     vertices: DataFrame | None = None,
+    steps: int | None = None,
 ) -> DataFrame:
-    """PageRank in four-decimal fixed point with the stable-order stopping rule.
+    """PageRank in four-decimal fixed point, until the order repeats or for a number of ``steps``.
 
     ``edges`` carry ``(src, dst, cnt)``; weights are the count shares rounded
     half-up to 0.0001 and held as integers, scores too (10000 at step 0).
@@ -228,7 +229,12 @@ def pagerank_quantized(
 
     ring = StateRing(spark, "pagerank-fixed-point", keep=3)
     start = v.select("id", F.lit(10000).cast("long").alias("score"))
-    scores, k = _iterate_until_stable(e, v, start, step, lambda c: F.col(c), max_iterations, ring)
+    if steps is None:
+        scores, k = _iterate_until_stable(e, v, start, step, lambda c: F.col(c), max_iterations, ring)
+    else:
+        scores, k = ring.put(start, "step-0"), steps
+        for i in range(1, steps + 1):
+            scores = ring.put(step(scores), f"step-{i}")
     e.unpersist()
     return scores.select(
         "id", (F.col("score") / F.lit(10000.0)).alias("score"), F.lit(k).cast("int").alias("iterations")

@@ -114,6 +114,11 @@ def fixed_point_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank.pagerank_quantized(corpus_graph(spark, tables_dir))
 
 
+def fixed_point_pagerank_fifteen_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-decimal fixed-point PageRank after exactly 15 steps: ``(id, score)``."""
+    return rank.pagerank_quantized(corpus_graph(spark, tables_dir), steps=15).select("id", "score")
+
+
 def converged_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank at its fixed point within relative error 1e-6: ``(id, score)``."""
     return rank.pagerank_converged(corpus_graph(spark, tables_dir), rel_error=1e-6)

@@ -7,13 +7,12 @@ tables; top-k reports use a distributed position, never a one-task window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cograph.operators import community, rank
 from cograph.operators.graph import cooccurrence_counts
 from cograph.operators.mentions import name_occurrences
-from cograph.operators.ordering import global_positions
 from cograph.plans import corpus_queries as cq
 from cograph.sources import parsers
 from cograph.sources.tables import read_table
@@ -110,8 +109,10 @@ def strongest_pairs(spark: SparkSession, tables_dir: str, k: int = cq.TOP_PAIRS)
     pairs = counts.where(F.col("src") < F.col("dst")).select(
         F.col("src").alias("a"), F.col("dst").alias("b"), "cnt"
     )
-    ordered = global_positions(pairs, [F.col("cnt").desc(), F.col("a").asc(), F.col("b").asc()], "position")
-    return ordered.where(F.col("position") <= k).select("position", "a", "b", "cnt")
+    order = [F.col("cnt").desc(), F.col("a").asc(), F.col("b").asc()]
+    # Only the k rows that are left are numbered in one task.
+    top = pairs.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), "a", "b", "cnt")
 
 
 def partition_modularity(counts: DataFrame, labels: DataFrame) -> DataFrame:

@@ -63,6 +63,22 @@ def test_quantized_is_integer_fixed_point(spark):
     assert len({r.iterations for r in got}) == 1
 
 
+def test_quantized_fixed_steps_equal_a_sequential_model(spark):
+    counts = random_counts(spark, 12, 0.4, 6)
+    edges = {(r.src, r.dst): r.cnt for r in counts.collect()}
+    names = {x for pair in edges for x in pair}
+    total = {v: sum(c for (s, _), c in edges.items() if s == v) for v in names}
+    weight = {(s, d): (2 * 10000 * c + total[s]) // (2 * total[s]) for (s, d), c in edges.items()}
+    score = dict.fromkeys(names, 10000)
+    for _ in range(15):
+        into = dict.fromkeys(names, 0)
+        for (s, d), w in weight.items():
+            into[d] += (2 * score[s] * w + 10000) // 20000
+        score = {v: 1500 + (170 * into[v] + 100) // 200 for v in names}
+    got = {r.id: r.score for r in rank.pagerank_quantized(counts, steps=15).collect()}
+    assert got == {v: s / 10000 for v, s in score.items()}
+
+
 @pytest.mark.parametrize("parts", [1, 3, 7])
 def test_global_positions_any_partitioning(spark, parts):
     rng = random.Random(parts)
