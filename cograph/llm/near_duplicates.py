@@ -41,7 +41,7 @@ COORDINATES = 128
 COLLISIONS = 8
 LARGE = 20
 # Runs of coordinates of the longer signature.
-BANDS = 500
+BANDS = 1000
 # Pair frequencies are counted in so many slots; their order decides what is posted.
 FREQUENCY_BITS = 18
 
@@ -255,7 +255,8 @@ def near_duplicate_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "
     bands = bands.join(mixed_bands, "band", "left_semi")
     others = bands.select("band", F.col("id").alias("other"), F.col("group").alias("_other"))
     across = bands.join(others, "band").where(F.col("group") < F.col("_other")).select(*_pair(F.col("id"), F.col("other"))).distinct()
-    links = links.unionAll(_alike(_agreeing(across, classes, matches), sets, percent))
+    # A shared run of coordinates says more than the short signature, so these go straight to their full sets.
+    links = links.unionAll(_alike(across, sets, percent))
 
     groups = connected_components(links)
     classed = classes.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("_component"))
