@@ -49,6 +49,23 @@ def test_quality_measures_and_verdict(documents):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+def test_copies_do_not_narrow_the_band_of_a_language(documents):
+    rng = random.Random(6)
+    syllables = [a + b for a in "bcdfglmnprst" for b in "aeiou"]
+    vocabulary = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(1500)]
+    def prose():
+        return rng.choices(vocabulary, k=250)
+    copied, rows = prose(), []
+    for i in range(160):
+        near = list(copied)
+        if i % 2:
+            near[rng.randrange(250)] = rng.choice(vocabulary)
+        rows.append((i, " ".join(near), "es"))
+    rows += [(i, " ".join(prose()), "es") for i in range(200, 240)]
+    rejected = {r.doc_id for r in judge_quality(documents(*rows)).where("not quality.kept").collect()}
+    assert not rejected
+
+
 def test_katz_contexts_add_up_to_one(spark):
     texts = [(1, "a b a b c a b d e f a a b"), (2, "A c b a g h"), (3, None), (4, "")]
     model = katz.train(katz.text_ngrams(spark.createDataFrame(texts, "id long, text string"), 3), 3)
