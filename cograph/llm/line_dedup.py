@@ -3,7 +3,8 @@
 Every three consecutive lines of a document form a window, and each window has
 a hash. A window found more than once in the corpus stays where it occurs first
 (by document id and position); the lines that later occurrences cover are
-removed, overlapping ones together. Text that was wrapped in other places, or
+removed, overlapping ones together. What counts is the length of the whole run of
+consecutive windows, so a long passage goes however short its lines are. Text that was wrapped in other places, or
 joined to one long line, still matches: lines are also cut after sentence and
 clause marks.
 
@@ -23,7 +24,7 @@ from cograph.storage import materialize
 # Where a line is cut: at line breaks, and after marks that end a sentence or clause.
 LINE_ENDS = r"(?<=\n)|(?<=[.!?;:,|] )"
 WINDOW = 3
-# Windows with fewer characters are left alone: three short phrases repeat by chance.
+# Runs of windows with fewer characters are left alone: a few short phrases repeat by chance.
 LEAST_CHARS = 60
 
 
@@ -35,56 +36,71 @@ def split_lines(text: Column) -> Column:
 def _windows(docs: DataFrame) -> DataFrame:
     """``doc, line, hash``: the windows of each document, by the number of their first line."""
     lines = F.transform(split_lines(F.col("text")), lambda x: F.trim(x))
-    # As elements of an array, the hashes and lengths are worked out once for each line and not for every window.
-    each = F.array(F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("chars"))))
+    # As elements of an array, the hashes are worked out once for each line and not for every window.
+    each = F.array(F.transform(lines, lambda x: F.xxhash64(x)))
     windows = F.transform(each, lambda x: F.when(F.size(x) >= WINDOW, F.transform(
         F.sequence(F.lit(0), F.size(x) - WINDOW),
-        lambda i: F.when(sum(x[i + k].chars for k in range(WINDOW)) >= LEAST_CHARS, F.xxhash64(*[x[i + k].hash for k in range(WINDOW)])))))[0]
-    return docs.select("doc", F.posexplode(windows).alias("line", "hash")).where("hash is not null")
+        lambda i: F.xxhash64(*[x[i + k] for k in range(WINDOW)]))))[0]
+    return docs.select("doc", F.posexplode(windows).alias("line", "hash"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc, starts``: where the windows to remove begin, in order, for documents that have any.
+    """``doc, runs``: the first line and the number of lines of each run of repeated windows, in order.
 
+    Windows that begin on consecutive lines form a run. Documents without any are left out.
     ``docs`` has a unique ``doc`` and a ``text``.
     """
     windows = materialize(_windows(docs))  # used twice: to find repeats, and to find where they are
     place = F.struct("doc", "line")
     repeated = materialize(windows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("_n")).where("_n > 1").select("hash", "first"))
     later = windows.join(repeated, "hash").where(place != F.col("first"))
-    return later.groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("starts"))
+    starts = later.groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("starts"))
 
+    def as_runs(x: Column) -> Column:
+        size = F.size(x)
+        begins = F.filter(x, lambda s, i: (i == 0) | (F.get(x, i - 1) != s - 1))
+        ends = F.filter(x, lambda s, i: (i == size - 1) | (F.get(x, i + 1) != s + 1))
+        return F.zip_with(begins, ends, lambda b, e: F.struct(b.alias("start"), (e - b + WINDOW).alias("lines")))
 
-def without_windows(text: Column, starts: Column) -> Column:
-    """The text without the lines that any of the windows covers.
+    return starts.select("doc", F.transform(F.array("starts"), as_runs)[0].alias("runs"))
 
-    What stays are the stretches from the end of one window to the start of the
-    next; windows that overlap or touch have none between them.
+
+def without_runs(text: Column, runs: Column) -> Column:
+    """The text without the lines of the runs that have ``LEAST_CHARS`` characters or more.
+
+    What stays are the stretches from the end of one run to the start of the
+    next; runs that overlap or touch have none between them.
     """
+    def long_enough(parts: Column) -> Column:
+        chars = lambda r: F.aggregate(F.slice(parts.lines, r.start + 1, r["lines"]), F.lit(0), lambda n, x: n + F.length(F.trim(x)))
+        return F.struct(parts.lines.alias("lines"), F.filter(parts.runs, lambda r: chars(r) >= LEAST_CHARS).alias("runs"))
+
     def rest(parts: Column) -> Column:
         stretches = F.arrays_zip(
-            F.concat(F.array(F.lit(0)), F.transform(parts.starts, lambda s: s + WINDOW)).alias("from"),
-            F.concat(parts.starts, F.array(F.size(parts.lines))).alias("to"))
+            F.concat(F.array(F.lit(0)), F.transform(parts.runs, lambda r: r.start + r["lines"])).alias("from"),
+            F.concat(parts.runs.start, F.array(F.size(parts.lines))).alias("to"))
         return F.array_join(F.transform(stretches, lambda r: F.array_join(
             F.slice(parts.lines, r["from"] + 1, F.greatest(r.to - r["from"], F.lit(0))), "")), "")
 
     # As an element of an array, the split text is worked out once and not for every stretch.
-    return F.transform(F.array(F.struct(split_lines(text).alias("lines"), starts.alias("starts"))), rest)[0]
+    parts = F.array(F.struct(split_lines(text).alias("lines"), runs.alias("runs")))
+    return F.transform(F.transform(parts, long_enough), rest)[0]
 
 
 def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Take later occurrences of repeated three-line windows out of the texts.
 
     The text column is replaced and all others pass through. Every occurrence
-    but the first goes, also within one document; of rows that repeat a key,
-    all lose the lines that any of them should lose. Null texts stay null,
+    but the first goes, also within one document, where the whole run has at least
+    ``LEAST_CHARS`` characters; of rows that repeat a key, all lose the lines that
+    any of them should lose. Null texts stay null,
     texts of fewer than three lines and rows without a key stay as they are,
     and an empty table stays empty. A text whose every line goes becomes empty.
     """
     removed = repeated_lines(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null"))
-    joined = docs.join(removed.select(F.col("doc").alias("_doc"), F.col("starts").alias("_starts")), F.col(key) == F.col("_doc"), "left")
-    return joined.withColumn(text, F.when(F.col("_starts").isNull(), F.col(text)).otherwise(
-        without_windows(F.col(text), F.col("_starts")))).drop("_doc", "_starts")
+    joined = docs.join(removed.select(F.col("doc").alias("_doc"), F.col("runs").alias("_runs")), F.col(key) == F.col("_doc"), "left")
+    return joined.withColumn(text, F.when(F.col("_runs").isNull(), F.col(text)).otherwise(
+        without_runs(F.col(text), F.col("_runs")))).drop("_doc", "_runs")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

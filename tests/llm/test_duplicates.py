@@ -76,6 +76,13 @@ def test_later_passages_go(documents):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_long_passages_of_short_lines_go(documents):
+    names = " | ".join(f"item{i}" for i in range(60)) + " | "
+    docs = documents((1, "Start of one. " + names + "end of one"), (2, "Start of two. " + names + "end of two"))
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == {
+        1: "Start of one. " + names + "end of one", 2: "Start of two. end of two"}
+
+
 QUESTION = "If Anna has 12 apples and gives 5 kg of them to Ben then how many apples does Anna still have in the basket today?"
 
 
