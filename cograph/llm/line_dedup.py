@@ -4,9 +4,10 @@ Every three consecutive lines of a document form a window, and each window has
 a hash. A window found more than once in the corpus stays where it occurs first
 (by document id and position); the lines that later occurrences cover are
 removed, overlapping ones together. What counts is the length of the whole run of
-consecutive windows, so a long passage goes however short its lines are. Text that was wrapped in other places, or
-joined to one long line, still matches: lines are also cut after sentence and
-clause marks.
+consecutive windows, so a long passage goes however short its lines are. Lines
+are also cut after sentence and clause marks, and white space around them does
+not count, so text whose line breaks stand after other marks still matches. A
+line break inside a clause makes other lines, which do not match.
 
 Only DataFrame functions are used. The windows travel as hashes, and their
 first occurrence is found with partial aggregates, so a line that a third of
@@ -23,6 +24,7 @@ from cograph.storage import materialize
 
 # Where a line is cut: at line breaks, and after marks that end a sentence or clause.
 LINE_ENDS = r"(?<=\n)|(?<=[.!?;:,|] )"
+WHITE_SPACE = " \t\n\r\f\v"
 WINDOW = 3
 # Runs of windows with fewer characters are left alone: a few short phrases repeat by chance.
 LEAST_CHARS = 60
@@ -35,7 +37,7 @@ def split_lines(text: Column) -> Column:
 
 def _windows(docs: DataFrame) -> DataFrame:
     """``doc, line, hash``: the windows of each document, by the number of their first line."""
-    lines = F.transform(split_lines(F.col("text")), lambda x: F.trim(x))
+    lines = F.transform(split_lines(F.col("text")), lambda x: F.trim(x, F.lit(WHITE_SPACE)))
     # As elements of an array, the hashes are worked out once for each line and not for every window.
     each = F.array(F.transform(lines, lambda x: F.xxhash64(x)))
     windows = F.transform(each, lambda x: F.when(F.size(x) >= WINDOW, F.transform(

@@ -83,6 +83,12 @@ def test_long_passages_of_short_lines_go(documents):
         1: "Start of one. " + names + "end of one", 2: "Start of two. end of two"}
 
 
+def test_passages_with_line_breaks_after_other_marks_go(documents):
+    sentences = ["The first sentence of a shared passage.", "The second one comes after it.", "The third ends the passage."]
+    docs = documents((1, "\n".join(sentences) + "\nown end"), (2, " ".join(sentences) + " other end"))
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}[2] == "other end"
+
+
 QUESTION = "If Anna has 12 apples and gives 5 kg of them to Ben then how many apples does Anna still have in the basket today?"
 
 
