@@ -75,21 +75,19 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id"
 
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null")
     found = texts.select("doc", F.posexplode(_windows(template_words(F.col("text")))).alias("_at", "hash")).join(wanted, "hash")
-    placed = found.groupBy("doc", "item", (F.col("_at") - F.col("at")).alias("place")).agg(F.count_distinct("at").alias("_n"))
-    likely = materialize(placed.join(windows_of, "item").withColumn("share", F.col("_n") / F.col("_all"))
-                         .where(F.col("share") >= LEAST_SHARE).select("doc", "item", "place", "share"))
+    placed = found.groupBy("doc", "item", (F.col("_at") - F.col("at")).alias("place")).agg(F.collect_set("at").alias("_ats"))
+    likely = materialize(placed.join(windows_of, "item").withColumn("share", F.size("_ats") / F.col("_all"))
+                         .where(F.col("share") >= LEAST_SHARE).select("doc", "item", "place", "share", "_ats"))
 
-    # Both word for word, from where the question begins (or the document, if it lacks the beginning).
+    # Word for word, but only inside windows that were found: elsewhere the document has text of its own.
     compared = (
         texts.join(likely.select("doc").distinct(), "doc", "left_semi").distinct()
-        .select("doc", words_of(F.col("text")).alias("now"), template_words(F.col("text")).alias("now_t")).join(likely, "doc")
+        .select("doc", words_of(F.col("text")).alias("now")).join(likely, "doc")
         .join(asked.select("item", words_of(F.col("asked")).alias("was"), F.col("_template").alias("was_t")), "item")
     )
-    begin, cut = F.greatest("place", F.lit(0)) + 1, F.greatest(-F.col("place"), F.lit(0)) + 1
-    slots = F.filter(F.arrays_zip(
-        *[F.slice(c, cut, F.size("was")).alias(c) for c in ("was", "was_t")],
-        *[F.slice(c, begin, F.size("was") - cut + 1).alias(c) for c in ("now", "now_t")],
-    ), lambda s: s.was_t.startswith("<") & (s.was_t == s.now_t))
+    slots = F.filter(F.flatten(F.transform("_ats", lambda at: F.transform(F.sequence(at, at + WINDOW - 1), lambda i: F.struct(
+        F.get("was_t", i).alias("was_t"), F.get("was", i).alias("was"), F.get("now", F.col("place") + i).alias("now"))))),
+        lambda s: s.was_t.startswith("<"))
     values = F.array_distinct(F.transform(slots, lambda s: F.struct(s.was.alias("was"), s.now.alias("now"))))
     return (
         compared.select("doc", "item", "place", "share", values.alias("_values"))

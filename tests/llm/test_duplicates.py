@@ -100,3 +100,9 @@ def test_questions_with_other_values(spark, documents):
     got = {(r.doc, r.item): r.changed for r in find_questions(docs, asked).collect()}
     assert got == {(1, 1): False, (2, 1): True}
     assert find_questions(docs, asked.limit(0)).count() == find_questions(docs.limit(0), asked).count() == 0
+
+
+def test_own_text_after_part_of_a_question(spark, documents):
+    asked = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    docs = documents((1, QUESTION.split(" does Anna")[0] + " will Lucy bring along when she comes to see us"))
+    assert [(r.doc, r.changed) for r in find_questions(docs, asked).collect()] == [(1, False)]
