@@ -106,3 +106,11 @@ def test_own_text_after_part_of_a_question(spark, documents):
     asked = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     docs = documents((1, QUESTION.split(" does Anna")[0] + " will Lucy bring along when she comes to see us"))
     assert [(r.doc, r.changed) for r in find_questions(docs, asked).collect()] == [(1, False)]
+
+
+def test_questions_with_values_of_more_words(spark, documents):
+    asked = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    docs = documents(
+        (1, QUESTION.replace("Ben", "Mary Ann")), (2, QUESTION.replace("12", "1,200").replace("5", "2.5")),
+        (3, QUESTION.replace("how many", "how very many")), (4, "Example " + QUESTION), (5, "Many Names " * 50_000))
+    assert {r.doc: r.changed for r in find_questions(docs, asked).collect()} == {1: True, 2: True, 3: False, 4: False}
