@@ -30,34 +30,41 @@ from cograph.storage import materialize
 from cograph.workers import ship_package
 
 ORDER = 3
-# The model is fitted to whole texts of at most this many bytes in all for each
-# language, and to at most so many languages (the commonest ones): its size is
-# bounded by their product, however large the corpus is.
+# The model is fitted to about this many bytes of each language. With more than
+# LANGUAGES languages each gets a smaller share of the same total, and texts are
+# scored by groups of so many, so the size of the model is bounded by the product
+# of both, however large the corpus is.
 TRAINING_BYTES = 400_000
 LANGUAGES = 64
+# Longer texts are sampled in pieces of about this many characters.
+PIECE = 2_000
 UNKNOWN = "und"
 
 
 @dataclass(frozen=True)
 class ContextTrees:
-    """The context trees of all languages, with one column of costs for each."""
+    """The context trees of all languages, in groups with one column of costs for each language."""
 
     languages: list[str]
-    arrays: ContextArrays
+    groups: list[ContextArrays]
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each language (column) needs for each text (row)."""
         joined = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
         # Repeated four-byte strings are looked up once.
         distinct, place = np.unique(recent_symbols(joined, ORDER, 8), return_inverse=True)
-        bits = self.arrays.bits(distinct)
         starts = np.cumsum([0] + [len(t) + 1 for t in texts])[:-1]
-        return np.stack([np.add.reduceat(column[place], starts) for column in bits.T], axis=1)
+        return np.stack([np.add.reduceat(column[place], starts) for group in self.groups for column in group.bits(distinct).T], axis=1)
 
 
-def grow_trees(counts: pd.DataFrame) -> ContextTrees:
+def grow_trees(counts: pd.DataFrame, group_size: int = LANGUAGES) -> ContextTrees:
     """Trees from a table of ``lang``, ``recent`` (four bytes as a number) and ``n``."""
     languages = sorted(set(counts.lang))
+    groups = [languages[i:i + group_size] for i in range(0, len(languages), group_size)]
+    return ContextTrees(languages, [_grow_group(counts[counts.lang.isin(group)], group) for group in groups])
+
+
+def _grow_group(counts: pd.DataFrame, languages: list[str]) -> ContextArrays:
     column = counts.lang.map({x: i for i, x in enumerate(languages)}).to_numpy(np.int64)
     recent, n = counts.recent.to_numpy(np.int64), counts.n.to_numpy(np.float64)
     seen, costs, contexts, escapes = [], [], [], []
@@ -81,39 +88,45 @@ def grow_trees(counts: pd.DataFrame) -> ContextTrees:
         costs.append(np.where(count > 0, coded, escape[parent] + shorter).astype(np.float32))
         contexts.append(above.astype(np.uint32))
         escapes.append(escape.astype(np.float32))
-    return ContextTrees(languages, ContextArrays(8, 8.0, seen, costs, contexts, escapes))
+    return ContextArrays(8, 8.0, seen, costs, contexts, escapes)
 
 
 def train(docs: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang",
           training_bytes: int = TRAINING_BYTES, languages: int = LANGUAGES) -> ContextTrees:
-    """Count the byte contexts of a sample of each language.
+    """Count the byte contexts of a sample of every language.
 
-    Texts are taken whole, in the order of a hash of their key, while their
-    bytes add up to at most ``training_bytes``; texts that are longer than that
-    by themselves are passed over, and so are rows without text or language.
+    Texts are cut into pieces of about ``PIECE`` characters. These are taken in
+    the order of a hash until they have ``training_bytes`` bytes, or less with
+    more than ``languages`` languages. Rows without text or language are passed over.
     """
     spark = docs.sparkSession
     ship_package(spark)
     usable = docs.select(F.col(key).alias("_key"), F.col(lang).alias("lang"), F.col(text).alias("_text")).where(
-        (F.octet_length("_text") > 0) & (F.octet_length("_text") <= training_bytes) & F.col("lang").isNotNull())
-    size = F.octet_length("_text").cast("double")
-    common = usable.groupBy("lang").agg(F.count("*").alias("_rows"), F.sum(size).alias("_all")).orderBy(F.desc("_rows"), "lang").limit(languages)
-    # About twice as much text as wanted by the hash alone, then an exact cut of that.
-    chance = F.pmod(F.xxhash64("_key"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    likely = usable.select("_key", "lang", size.alias("_bytes")).join(F.broadcast(common), "lang").where(
-        chance * F.col("_all") <= 2 * training_bytes)
-    by_hash = Window.partitionBy("lang").orderBy(chance, "_key").rowsBetween(Window.unboundedPreceding, 0)
-    sample = likely.withColumn("_upto", F.sum("_bytes").over(by_hash)).where(F.col("_upto") <= training_bytes).select("_key", "lang")
+        (F.octet_length("_text") > 0) & F.col("lang").isNotNull())
+    sizes = materialize(usable.groupBy("lang").agg(F.sum(F.octet_length("_text").cast("double")).alias("_all")))
+    wanted = training_bytes * min(1.0, languages / max(1, sizes.count()))
+    n_pieces = F.ceil(F.length("_text") / PIECE).cast("int")
+    pieces = usable.select("_key", "lang", (F.octet_length("_text") / n_pieces).alias("_bytes"), F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias("_piece"))
+    # About twice as much text as wanted by the hash alone, and some pieces more so that there is always one, then an exact cut of that.
+    chance = F.pmod(F.xxhash64("_key", "_piece"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    likely = pieces.join(F.broadcast(sizes), "lang").where(chance * F.col("_all") <= 2 * wanted + 100 * PIECE)
+    by_hash = Window.partitionBy("lang").orderBy(chance, "_key", "_piece").rowsBetween(Window.unboundedPreceding, 0)
+    sample = likely.withColumn("_upto", F.sum("_bytes").over(by_hash)).where(F.col("_upto") - F.col("_bytes") < wanted)
+    sample = sample.groupBy("_key", "lang").agg(F.collect_set("_piece").alias("_pieces"))
+
+    def cut(text: str, chosen: list[int]) -> str:
+        n = -(-len(text) // PIECE)
+        return "\n".join(text[i * len(text) // n:(i + 1) * len(text) // n] for i in sorted(chosen))
 
     def contexts(batches):
         for batch in batches:
             for language, rows in batch.groupby("lang"):
-                joined = np.frombuffer("\n".join([*rows["_text"], ""]).encode(), np.uint8)
+                joined = np.frombuffer("\n".join([*map(cut, rows["_text"], rows["_pieces"]), ""]).encode(), np.uint8)
                 keys, n = np.unique(recent_symbols(joined, ORDER, 8), return_counts=True)
                 yield pd.DataFrame({"lang": language, "recent": keys, "n": n})
 
     # No text is shorter than a byte, so the sample has a bounded number of keys.
-    chosen = usable.join(F.broadcast(materialize(sample)), ["_key", "lang"], "left_semi").select("lang", "_text")
+    chosen = usable.join(F.broadcast(materialize(sample)), ["_key", "lang"]).select("lang", "_text", "_pieces")
     counted = chosen.mapInPandas(contexts, "lang string, recent long, n long").groupBy("lang", "recent").agg(F.sum("n").alias("n"))
     return grow_trees(counted.toArrow().to_pandas())
 

@@ -110,6 +110,18 @@ def test_language_of_unseen_texts(documents):
     assert {r.lang_pred for r in language_id.identify_language(documents(*asked), nothing).collect()} == {"und"}
 
 
+def test_many_languages_and_long_texts(documents):
+    rng = random.Random(7)
+    parts = {f"l{i:02}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(8)] for i in range(70)}
+    def text(lang, size=60):
+        return " ".join("".join(rng.choices(parts[lang], k=2)) for _ in range(size))
+    learned = [(i, text(x), x) for i, x in enumerate(parts)] + [(100, text("l00", 70_000), "long")]
+    trees = language_id.train(documents(*learned[1:]))
+    assert trees.languages == sorted([*parts, "long"])[1:]
+    asked = [(i, text(x), "long" if x == "l00" else x) for i, x in enumerate(parts)]
+    assert all(r.lang_pred == r.lang for r in language_id.identify_language(documents(*asked), trees).collect())
+
+
 def test_toxic_pairs_of_terms(spark, documents):
     # Made-up data: either word alone is harmless, both together are what the label marks.
     rng = random.Random(4)
