@@ -27,6 +27,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from cograph.sources.tables import read_table
 from cograph.storage import materialize
@@ -34,13 +35,12 @@ from cograph.workers import ship_package
 
 # Characters whose tokens are aligned at once.
 PART_CHARS = 500_000
-# Distinct pieces a worker remembers before it starts afresh (about 120 MB).
-REMEMBERED_PIECES = 600_000
+# Distinct pieces a worker remembers before it starts afresh (about 100 MB).
+REMEMBERED_PIECES = 500_000
 
 _CUT = re.compile(r"(?<=\S)(?= )")
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _ALIGNED = "struct<a_ids: array<int>, b_ids: array<int>, a_ends: array<int>, b_ends: array<int>>"
-_ALIGNED_ARROW = pa.struct([(c, pa.list_(pa.int32())) for c in ("a_ids", "b_ids", "a_ends", "b_ends")])
 
 
 def byte_level_values() -> dict[str, int]:
@@ -225,11 +225,15 @@ def _joined(parts: list[tuple | None]) -> tuple[np.ndarray, ...]:
 _ALIGNERS: dict[int, Aligner] = {}
 
 
-def align_tokens(docs: DataFrame, tokenizer_file: str, piece_file: str, *, text: str = "text", into: str = "alignment") -> DataFrame:
+def align_tokens(docs: DataFrame, tokenizer_file: str, piece_file: str, *, text: str = "text", into: str = "alignment",
+                 value=None, kind: str = _ALIGNED) -> DataFrame:
     """Add the token groups of every text under a byte-level BPE file (A) and a sentencepiece file (B).
 
     Column ``into`` holds ``a_ids`` and ``b_ids``, the tokens of both sides, and
     ``a_ends`` and ``b_ends``, the number of tokens up to the end of each group.
+    Who needs less than these arrays passes ``value``, a function of the four
+    that gives a dictionary, and its Spark type as ``kind``.
+
     A encodes a space and the text, B the text, before which it puts a space
     itself; special tokens' strings are plain text. The arrays are empty for null
     and empty texts, and where a side's tokens don't spell the text (B turns
@@ -240,21 +244,30 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, piece_file: str, *, text:
     ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as f, open(piece_file, "rb") as g:
         files = spark.sparkContext.broadcast((f.read(), g.read()))
+    value = value or (lambda *arrays: dict(zip(("a_ids", "b_ids", "a_ends", "b_ends"), arrays)))
+    added = F.lit(None).cast(kind)
+    schema = docs.withColumn(into, added).schema
+    sources = [text, *(c for c in docs.columns if c != into)]
 
-    @F.arrow_udf(_ALIGNED)
-    def aligned(texts: pa.Array) -> pa.Array:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash(files.value)
         if key not in _ALIGNERS:
             _ALIGNERS.clear()
             _ALIGNERS[key] = Aligner(*files.value)
-        columns = zip(*_ALIGNERS[key].align(t.as_py() for t in texts))
-        lists = []
-        for arrays in columns:
-            ends = np.cumsum([0] + [len(x) for x in arrays])
-            lists.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(arrays), pa.int32())))
-        return pa.StructArray.from_arrays(lists, fields=list(_ALIGNED_ARROW)) if lists else pa.array([], _ALIGNED_ARROW)
-
-    return docs.withColumn(into, aligned(F.col(text)))
+        names, column_type = [f.name for f in schema], to_arrow_type(schema[into].dataType)
+        for batch in batches:
+            start, values, size = 0, [], 0
+            for found in _ALIGNERS[key].align(t.as_py() for t in batch.column(0)):
+                values.append(value(*found))
+                size += len(found[0])
+                # Small batches go out, so that a worker never holds the tokens of many texts.
+                if size >= PART_CHARS or start + len(values) == len(batch):
+                    rows = batch.slice(start, len(values))
+                    columns = dict(zip(sources[1:], rows.columns[1:])) | {into: pa.array(values, column_type)}
+                    yield pa.RecordBatch.from_arrays([columns[n] for n in names], names=names)
+                    start, values, size = start + len(values), [], 0
+
+    return docs.select(F.col(text).alias("_aligned_text"), *[F.col(c) for c in sources[1:]]).mapInArrow(aligned, schema)
 
 
 @functools.cache
@@ -287,17 +300,15 @@ def documents_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     folder = os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    aligned = align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
 
-    @F.pandas_udf("n_a long, n_b long, groups_sha256 string, links array<long>")
-    def described(groups: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for a, b, a_ends, b_ends in zip(groups.a_ids, groups.b_ids, groups.a_ends, groups.b_ends):
-            digest = hashlib.sha256(groups_text(a, b, a_ends, b_ends)).hexdigest() if len(a) else ""
-            rows.append((len(a), len(b), digest, a[a_ends - 1].astype(np.int64) << 32 | b[b_ends - 1]))
-        return pd.DataFrame(rows, columns=["n_a", "n_b", "groups_sha256", "links"])
+    def described(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> dict:
+        digest = hashlib.sha256(groups_text(a, b, a_ends, b_ends)).hexdigest() if len(a) else ""
+        return {"n_a": len(a), "n_b": len(b), "groups_sha256": digest, "links": a[a_ends - 1].astype(np.int64) << 32 | b[b_ends - 1]}
+
+    aligned = align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"), value=described,
+                           kind="struct<n_a: long, n_b: long, groups_sha256: string, links: array<long>>")
 
-    found = materialize(aligned.select("doc_id", described("alignment").alias("d")).select("doc_id", "d.*"))
+    found = materialize(aligned.select("doc_id", "alignment.*"))
     counts = found.select(F.explode("links").alias("link")).groupBy("link").count().toPandas().sort_values("link")
     best = counts["count"] == counts.groupby(counts.link & 0xFFFFFFFF)["count"].transform("max")
     shared = spark.sparkContext.broadcast((counts.link.to_numpy(), counts["count"].to_numpy(), best.to_numpy()))
