@@ -34,9 +34,9 @@ from cograph.storage import materialize
 from cograph.workers import ship_package
 
 # Characters whose tokens are aligned at once.
-PART_CHARS = 500_000
-# Distinct pieces a worker remembers before it starts afresh (about 100 MB).
-REMEMBERED_PIECES = 500_000
+PART_CHARS = 200_000
+# Distinct pieces a worker remembers before it starts afresh (about 50 MB).
+REMEMBERED_PIECES = 250_000
 
 _CUT = re.compile(r"(?<=\S)(?= )")
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
