@@ -236,6 +236,29 @@ def round_changes(history: DataFrame) -> DataFrame:
     return prev.join(cur, on=["round", "id"]).where(~F.col("old_label").eqNullSafe(F.col("new_label")))
 
 
+def community_reach(edges: DataFrame, labels: DataFrame, vote: str = "cnt") -> DataFrame:
+    """How each vertex's ties spread over communities.
+
+    Returns ``(id, community, neighbour_communities, outside, participation)``:
+    its own label, the number of labels among its neighbours, the votes it
+    shares with neighbours of other labels, and ``1 - sum of squared shares`` of
+    the labels in its votes. That is 0 exactly when all neighbours have one
+    label, and always below 1. Votes are whole numbers and added up exactly, so
+    only ``community`` depends on the labels' names.
+    """
+    votes = label_votes(edges, labels, vote)
+    own = labels.select("id", F.col("label").alias("community"))
+    strength = edges.where(F.col("src") != F.col("dst")).groupBy(F.col("src").alias("id")).agg(F.sum(vote).alias("_s"))
+    v, s = F.col("votes").cast("decimal(18,0)"), F.col("_s").cast("decimal(18,0)")
+    return votes.join(own, on="id").join(strength, on="id").groupBy("id", "community", "_s").agg(
+        F.count(F.lit(1)).alias("neighbour_communities"),
+        F.sum(F.when(F.col("label") != F.col("community"), F.col("votes")).otherwise(0)).cast("long").alias("outside"),
+        # Equal to 1 minus the squared shares, without the rounding of a difference.
+        F.sum(v * (s - v)).cast("double").alias("_p"),
+    ).select("id", "community", "neighbour_communities", "outside",
+             (F.col("_p") / F.col("_s").cast("double") / F.col("_s").cast("double")).alias("participation"))
+
+
 def community_members(labels: DataFrame) -> DataFrame:
     """Vertices grouped by label: ``(label, members sorted, size)``.
 

@@ -25,6 +25,17 @@ def cooccurrence_counts(mentions: DataFrame) -> DataFrame:
     return _both_directions(pairs.where("src < dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def grouped_cooccurrence_counts(mentions: DataFrame, group: str) -> DataFrame:
+    """Counts of every group (a column of ``mentions``) apart, as one graph: ``(src, dst, cnt)``.
+
+    Vertices are pairs ``(group, name)``, so no edge leaves its group and all
+    groups are ranked or clustered by one run of any operator.
+    """
+    pairs = mention_pairs(mentions, keep=(group,)).where("src < dst").groupBy(group, "src", "dst").agg(F.count(F.lit(1)).alias("cnt"))
+    return _both_directions(pairs.select(
+        *[F.struct(F.col(group).alias("group"), F.col(end).alias("name")).alias(end) for end in ("src", "dst")], "cnt"))
+
+
 def _both_directions(counts: DataFrame) -> DataFrame:
     """Mirror counts of ``src < dst``: only one direction of a symmetric count needs a shuffle."""
     ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -113,3 +124,24 @@ def adjacency_edges(adjacency: DataFrame) -> DataFrame:
 def corpus_graph(mentions: DataFrame) -> DataFrame:
     """Mentions to the normalised edge table in one plan."""
     return normalize_weights(cooccurrence_counts(mentions))
+
+
+def standout_ties(counts: DataFrame, level: float = 0.05) -> DataFrame:
+    """Pairs that stand out for at least one of their names: ``(src, dst, cnt)`` with ``src < dst``.
+
+    ``counts`` is symmetric. A pair stands out for a name with k > 1 neighbours
+    and total count s if ``(1 - cnt / s) ** (k - 1)`` is below ``level``: the
+    chance of so large a share if s were split among the neighbours at random.
+    Values within a relative 1e-9 of ``level`` are not below it. The power is
+    taken through ``log1p``, which stays exact for the tiny shares of a hub.
+    """
+    ends = counts.groupBy("src").agg(F.count(F.lit(1)).alias("k"), F.sum("cnt").alias("s"))
+    pairs = counts.where("src < dst")
+    for end in ("src", "dst"):
+        pairs = pairs.join(ends.select(F.col("src").alias(end), F.col("k").alias(f"k_{end}"), F.col("s").alias(f"s_{end}")), on=end)
+
+    def stands_out(end: str):
+        chance = F.exp((F.col(f"k_{end}") - 1) * F.log1p(-F.col("cnt") / F.col(f"s_{end}")))
+        return (F.col(f"k_{end}") > 1) & (chance < level * (1 - 1e-9))
+
+    return pairs.where(stands_out("src") | stands_out("dst")).select("src", "dst", "cnt")

@@ -130,13 +130,11 @@ def _collect_terms(terms: DataFrame, check: bool) -> list[str] | None:
     return sorted(r["term"] for r in terms.select("term").collect())
 
 
-def _join_matches(lines: DataFrame, key_cols: list[str], terms: DataFrame) -> DataFrame:
-    """Matcher for dictionaries of any size: candidate substrings joined to terms."""
+def _joined_occurrences(lines: DataFrame, key_cols: list[str], terms: DataFrame) -> DataFrame:
+    """Every place of every term, for dictionaries of any size: ``(key_cols..., pos, len, term)``, places from 1."""
     # The distinct term lengths are few (bounded by the longest name).
     lens = sorted(r["len"] for r in terms.select(F.length("term").alias("len")).distinct().collect())
-    if not lens:
-        return lines.select(*key_cols, F.array().cast("array<string>").alias("mentions")).where(F.lit(False))
-    len_array = F.array(*[F.lit(n) for n in lens])
+    len_array = F.array(*[F.lit(n) for n in lens]).cast("array<int>")
     # Every (position, length) candidate of each line, for the lengths in use.
     cand = (
         lines.where(F.length("text") > 0)
@@ -145,7 +143,12 @@ def _join_matches(lines: DataFrame, key_cols: list[str], terms: DataFrame) -> Da
         .where(F.col("pos") + F.col("len") - 1 <= F.length("text"))
         .select(*key_cols, "pos", "len", F.substring(F.col("text"), F.col("pos"), F.col("len")).alias("term"))
     )
-    hits = cand.join(terms, on="term", how="inner")
+    return cand.join(terms, on="term", how="inner").select(*key_cols, "pos", "len", "term")
+
+
+def _join_matches(lines: DataFrame, key_cols: list[str], terms: DataFrame) -> DataFrame:
+    """Matcher for dictionaries of any size: the longest term of each place, then a pass from the left."""
+    hits = _joined_occurrences(lines, key_cols, terms)
     best = hits.groupBy(*key_cols, "pos").agg(F.max_by("term", "len").alias("term"), F.max("len").alias("len"))
     per_line = best.groupBy(*key_cols).agg(
         F.array_sort(F.collect_list(F.struct("pos", "len", "term"))).alias("hits")
@@ -235,3 +238,69 @@ def name_occurrences(mentions: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
         lambda n: F.struct(n.alias("name"), F.size(F.filter("mentions", lambda m: m == n)).alias("k")),
     )
     return mentions.select(*keep, F.explode(per_name).alias("_x")).select(*keep, "_x.name", "_x.k")
+
+
+def lost_occurrences(text: str | None, hits: list[tuple[int, int]]) -> dict[tuple[str, str], int]:
+    """How often each term is lost to the match that covers its first character.
+
+    ``hits`` are start and length of every occurrence of every term in ``text``.
+    """
+    longest: dict[int, int] = {}
+    for start, size in hits:
+        longest[start] = max(size, longest.get(start, 0))
+    lost: dict[tuple[str, str], int] = {}
+    match, end = -1, 0
+    for start, size in sorted(hits):
+        if start >= end:
+            match, end = start, start + longest[start]
+        if (start, start + size) != (match, end):
+            pair = (text[start:start + size], text[match:end])
+            lost[pair] = lost.get(pair, 0) + 1
+    return lost
+
+
+def shadowed_mentions(
+    lines: DataFrame, terms: DataFrame, method: str = "auto", key_cols: tuple[str, ...] = ("file_path", "line_no")
+) -> DataFrame:
+    """Which terms lose occurrences to which matches that overlap them: ``(term, winner, lost, lines)``.
+
+    A term occurs wherever its characters stand. An occurrence that
+    :func:`extract_mentions` does not record is lost to the one match that
+    covers its first character (else the scan would have taken it). ``lost``
+    counts occurrences, ``lines`` the lines with at least one. ``method`` is
+    ``trie``, ``join`` or ``auto``, as there.
+    """
+    if method not in ("auto", "trie", "join"):
+        raise ValueError(f"unknown matcher {method!r}")
+    spark = lines.sparkSession
+    word_list = None if method == "join" else _collect_terms(terms, check=method == "auto")
+    ship_package(spark)
+    kind = "array<struct<term: string, winner: string, n: long>>"
+
+    def listed(lost: dict[tuple[str, str], int]) -> list[dict]:
+        return [{"term": t, "winner": w, "n": n} for (t, w), n in lost.items()]
+
+    if word_list is None:
+        keys = list(key_cols)
+        hits = _joined_occurrences(lines.select(*keys, "text"), keys, terms).groupBy(*keys).agg(
+            F.collect_list(F.col("pos") - 1).alias("starts"), F.collect_list("len").alias("sizes"))
+
+        @F.pandas_udf(kind)
+        def resolved(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
+            return pd.Series([listed(lost_occurrences(t, list(zip(a.tolist(), b.tolist())))) for t, a, b in zip(texts, starts, sizes)])
+
+        found = lines.join(hits, on=keys).select(resolved("text", "starts", "sizes").alias("x"))
+    else:
+        bc = spark.sparkContext.broadcast(word_list)
+        key = ("overlaps", len(word_list), hashlib.sha1("\n".join(word_list).encode("utf-8")).hexdigest())
+
+        @F.pandas_udf(kind)
+        def scanned(texts: pd.Series) -> pd.Series:
+            if not bc.value:
+                return pd.Series([[] for _ in texts])
+            auto = _automaton(key, bc.value)
+            return pd.Series([listed(lost_occurrences(t, [(end - size + 1, size) for end, size in auto.iter(t)] if t else [])) for t in texts])
+
+        found = lines.select(scanned("text").alias("x"))
+    return found.select(F.inline("x")).groupBy("term", "winner").agg(
+        F.sum("n").alias("lost"), F.count(F.lit(1)).alias("lines"))

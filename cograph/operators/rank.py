@@ -249,67 +249,74 @@ def pagerank_converged(
     vertices: DataFrame | None = None,
     initial: DataFrame | None = None,
 ) -> DataFrame:
-    """Scores of the fixed point of the step equation, within ``rel_error``.
-
-    With ``m`` the largest out-weight sum of a vertex, the step is a
-    contraction in the L1 norm with factor ``d*m < 1``, so for any score
-    vector r the distance to the fixed point is at most
-    ``||T(r) - r||_1 / (1 - d*m)``. Iteration stops when the error bound of
-    the newest step, ``d*m / (1 - d*m) * ||r_k - r_(k-1)||_1``, is below the
-    smallest possible score ``1 - d`` times ``rel_error`` (with a margin).
+    """Scores of the fixed point of the step equation, each within ``rel_error`` of its exact value.
+
+    Let T be the step and x positive scores with ``|T(x) - x| <= e * (1 - d)`` at
+    every vertex, e < 1. Scores pass on without loss of sign, so each error of x
+    is at most e times what the teleport terms add up to there, which is the
+    exact score: x and T(x) are within a relative error e on every vertex,
+    however large the graph. Such an x also proves that the limit exists, even
+    if a vertex's weights sum to more than 1. Iteration stops at half of
+    ``rel_error``, which leaves room for rounding.
+
     Every fourth step an extrapolation ``r_k + rho / (1 - rho) * (r_k -
-    r_(k-1))`` is tried, with ``rho`` the ratio of the last two residuals
-    (the decay rate of the slowest error mode, which it removes); it is kept
-    only if its own residual is smaller, so the error bound always holds. ``initial (id, score)`` warm-starts the iteration
-    (vertices it lacks start at 1.0).
+    r_(k-1))`` is tried, with ``rho`` the ratio of the last two changes (the
+    decay rate of the slowest error mode, which it removes); it is kept only if
+    it changes less in its own step. ``initial (id, score)`` warm-starts the
+    iteration (vertices it lacks start at 1.0).
+
+    Fails without a result if scores grow without limit or the error isn't
+    reached within ``max_iterations`` steps.
     """
     spark = edges.sparkSession
     e, v = _prepare(edges, vertices)
-    m = e.groupBy("src").agg(F.sum("weight").alias("s")).agg(F.max("s")).first()[0] or 0.0
-    q = damping * float(m)
-    if q >= 1.0:
-        raise ValueError("out-weights sum above 1/damping: the step is not a contraction")
-    target = (1.0 - damping) * rel_error * 0.5
+    target = teleport(damping) * rel_error * 0.5
+    # Where no vertex passes on more than it has, a limit always exists.
+    largest = e.groupBy("src").agg(F.sum("weight").alias("s")).agg(F.max("s")).first()[0] or 0.0
+    may_grow = damping * float(largest) >= 1.0
     ring = StateRing(spark, "pagerank-converged", keep=6)
 
     def step(s):
         return pagerank_step(e, s, v, damping)
 
-    def l1(a: DataFrame, b: DataFrame) -> float:
-        d = a.join(b.withColumnRenamed("score", "_b"), on="id").agg(F.sum(F.abs(F.col("score") - F.col("_b"))))
+    def change(a: DataFrame, b: DataFrame) -> float:
+        d = a.join(b.withColumnRenamed("score", "_b"), on="id").agg(F.max(F.abs(F.col("score") - F.col("_b"))))
         return float(d.first()[0] or 0.0)
 
     start = v.select("id", F.lit(1.0).alias("score"))
     if initial is not None:
-        # A warm start from earlier scores; the error bound holds from any start.
+        # A warm start from earlier scores; the error bound holds from any positive start.
         start = v.join(initial.select("id", F.col("score").alias("_s")), on="id", how="left").select(
-            "id", F.coalesce("_s", F.lit(1.0)).alias("score")
+            "id", F.greatest(F.coalesce("_s", F.lit(1.0)), F.lit(teleport(damping))).alias("score")
         )
+
     def extrapolate(cur: DataFrame, prev: DataFrame, c: float) -> DataFrame:
+        moved = F.col("score") + F.lit(c) * (F.col("score") - F.col("_o"))
         return cur.join(prev.withColumnRenamed("score", "_o"), on="id").select(
-            "id", (F.col("score") + F.lit(c) * (F.col("score") - F.col("_o"))).alias("score")
+            "id", F.greatest(moved, F.lit(teleport(damping))).alias("score")
         )
 
     def solve() -> DataFrame:
         prev = ring.put(start, "step-0")
-        residuals: list[float] = []
+        changes: list[float] = []
         for k in range(1, max_iterations + 1):
             cur = ring.put(step(prev), f"step-{k}")
-            res = l1(cur, prev)
-            if q / (1.0 - q) * res <= target:
+            changes.append(change(cur, prev))
+            if changes[-1] <= target:
                 return cur
-            residuals.append(res)
-            if len(residuals) >= 3 and k % 4 == 0:
-                # Rate of the slowest error mode, from successive residuals.
-                rho = residuals[-1] / residuals[-2] if residuals[-2] > 0 else 0.0
+            if may_grow and k % 16 == 0 and _grows_without_limit(e, cur, damping):
+                raise ValueError("the weights of some vertices give scores without a finite limit")
+            if len(changes) >= 3 and k % 4 == 0:
+                # Rate of the slowest error mode, from successive changes.
+                rho = changes[-1] / changes[-2] if changes[-2] > 0 else 0.0
                 if 0.0 < rho < 1.0:
                     guess = ring.put(extrapolate(cur, prev, rho / (1.0 - rho)), f"guess-{k}")
                     after = ring.put(step(guess), f"guess-step-{k}")
-                    res_guess = l1(after, guess)
-                    if res_guess < res:
-                        if q / (1.0 - q) * res_guess <= target:
+                    of_guess = change(after, guess)
+                    if of_guess < changes[-1]:
+                        if of_guess <= target:
                             return after
-                        prev, cur, residuals = guess, after, [res_guess]
+                        prev, cur, changes = guess, after, [of_guess]
             prev = cur
         raise RuntimeError(f"no scores within the stated error after {max_iterations} steps")
 
@@ -319,6 +326,32 @@ def pagerank_converged(
         e.unpersist()
 
 
+def _grows_without_limit(edges: DataFrame, scores: DataFrame, damping: float) -> bool:
+    """Whether the weights prove that scores have no limit.
+
+    If some positive amounts, passed on by one step, come back at least as large
+    to every vertex that has them, scores grow forever. The amounts are sought
+    from the scores: averaging a few steps evens out swings, then vertices that
+    get back less are left out.
+    """
+    def passed_on(amounts: DataFrame) -> DataFrame:
+        got = edges.join(amounts.withColumnRenamed("id", "src"), on="src")
+        return got.groupBy(F.col("dst").alias("id")).agg((F.lit(damping) * F.sum(F.col("amount") * F.col("weight"))).alias("back"))
+
+    amounts = scores.select("id", F.col("score").alias("amount"))
+    for _ in range(8):
+        both = amounts.unionByName(passed_on(amounts).withColumnRenamed("back", "amount"))
+        amounts = materialize(both.groupBy("id").agg((F.sum("amount") / 2).alias("amount")))
+    size = amounts.count()
+    for _ in range(8):
+        amounts = materialize(amounts.join(passed_on(amounts), on="id").where("back >= amount").select("id", "amount"))
+        left = amounts.count()
+        if left in (0, size):
+            return left > 0
+        size = left
+    return False
+
+
 def rank_vertices(scores: DataFrame) -> DataFrame:
     """Highest score first, exact ties by id: ``(id, score, position)``."""
     return counted_positions(scores, [F.col("score").desc(), F.col("id").asc()], "position").select(

@@ -103,6 +103,19 @@ def rank_stored_graph_fixed_job(spark: SparkSession, tables_dir: str, out: str |
     return scores
 
 
+def converged_stored_graph_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Stage four on a stored graph, to the limit: scores within a relative error of 1e-6, ranking written.
+
+    Weights count as stored, also where a vertex's don't sum to 1. Fails, and
+    writes no ranking, if some vertex has no finite score.
+    """
+    out = out or output_root(spark, "rank-converged")
+    edges, vertices = _given_graph(spark, tables_dir, out)
+    scores = rank.pagerank_converged(edges, rel_error=1e-6, vertices=vertices)
+    textio.write_ranking(rank.rank_vertices(scores), f"{out}/ranking")
+    return scores
+
+
 def resume_pagerank_job(
     spark: SparkSession, tables_dir: str, out: str | None = None, target_step: int = 15
 ) -> DataFrame:
@@ -213,46 +226,61 @@ def analyze_corpus(lines: DataFrame, terms: DataFrame) -> dict[str, DataFrame]:
     mentions = materialize(extract_mentions(lines, terms, order="sorted"))
     counts = materialize(cooccurrence_counts(mentions))
     graph = materialize(normalize_weights(counts))
-    scores = materialize(rank.pagerank_until_stable(graph))
-    sync_hist = materialize(community.label_history(graph, mode="sync", rounds=15))
-    async_hist = materialize(community.label_history(graph, mode="async", rounds=10))
+    return {"mentions": mentions, "counts": counts, "graph": graph} | analyze_graph(graph)
+
+
+def analyze_graph(edges: DataFrame, vote: str = "cnt", vertices: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Rank a graph and cluster it by both methods.
+
+    Returns ``scores``, ``sync_history``, ``async_history`` and ``result`` as
+    :func:`analyze_corpus` does. ``vote`` names the edges' column that counts as
+    votes; ``vertices (id)`` adds vertices without edges.
+    """
+    scores = materialize(rank.pagerank_until_stable(edges, vertices=vertices))
+    sync_hist = materialize(community.label_history(edges, mode="sync", rounds=15, vote=vote, vertices=vertices))
+    async_hist = materialize(community.label_history(edges, mode="async", rounds=10, vote=vote, vertices=vertices))
     sync = sync_hist.where(F.col("round") == 15).select("id", F.col("label").alias("sync_label"))
     asy = async_hist.where(F.col("round") == 10).select("id", F.col("label").alias("async_label"))
     result = scores.select("id", "score").join(sync, on="id").join(asy, on="id")
-    return {
-        "mentions": mentions, "counts": counts, "graph": graph, "scores": scores,
-        "sync_history": sync_hist, "async_history": async_hist, "result": result,
-    }
+    return {"scores": scores, "sync_history": sync_hist, "async_history": async_hist, "result": result}
 
 
-def corpus_graph_analysis_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Corpus and name list to a ranked, twice-clustered network, every file written.
+def write_analysis(run: dict[str, DataFrame], out: str) -> None:
+    """Write the files of a whole run (see :func:`analyze_corpus`) into folders below ``out``.
 
-    Returns ``(id, score, sync_label, async_label)``: scores of PageRank until
-    the order repeats, labels of 15 synchronous and 10 asynchronous rounds.
-    Writes mentions per source (names sorted), pair counts, the four-decimal
-    graph, the ranking, every label round of both methods and both
-    community files; a name holding a format delimiter fails the job.
+    Mentions per source (names sorted), pair counts, the four-decimal graph, and
+    what :func:`write_network` writes.
     """
-    out = out or output_root(spark, "analysis")
-    lines = corpus_lines(read_table(spark, tables_dir, "book_lines"))
-    run = analyze_corpus(lines, _checked_terms(spark, tables_dir, "mentions"))
     textio.write_mentions(run["mentions"], f"{out}/mentions", order="sorted")
     textio.write_pair_counts(run["counts"], f"{out}/pair-counts")
     textio.write_adjacency(normalize_weights(run["counts"], scale=4), f"{out}/graph")
+    write_network(run, out)
+
+
+def write_network(run: dict[str, DataFrame], out: str) -> None:
+    """Write the ranking, the labels of every round and the communities of both methods."""
     textio.write_ranking(rank.rank_vertices(run["scores"].select("id", "score")), f"{out}/ranking")
     textio.write_labels(run["sync_history"], f"{out}/labels-sync", style="name")
     textio.write_labels(run["async_history"], f"{out}/labels-async", style="ordinal")
     result = run["result"]
-    textio.write_communities(
-        community.community_members(result.select("id", F.col("sync_label").alias("label"))),
-        f"{out}/communities-sync",
-    )
-    textio.write_communities(
-        community.community_members(result.select("id", F.col("async_label").alias("label"))),
-        f"{out}/communities-async",
-    )
-    return result
+    for method in ("sync", "async"):
+        final = result.select("id", F.col(f"{method}_label").alias("label"))
+        textio.write_communities(community.community_members(final), f"{out}/communities-{method}")
+
+
+def corpus_graph_analysis_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Corpus and name list to a ranked, twice-clustered network, every file written.
+
+    Returns ``(id, score, sync_label, async_label)``: scores of PageRank until
+    the order repeats, labels of 15 synchronous and 10 asynchronous rounds.
+    Writes the files of :func:`write_analysis`; a name holding a format
+    delimiter fails the job.
+    """
+    out = out or output_root(spark, "analysis")
+    lines = corpus_lines(read_table(spark, tables_dir, "book_lines"))
+    run = analyze_corpus(lines, _checked_terms(spark, tables_dir, "mentions"))
+    write_analysis(run, out)
+    return run["result"]
 
 
 def corpus_graph_fixed_rounds_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -184,6 +184,12 @@ def write_ranking(ranked: DataFrame, path: str, mode: str = "errorifexists") ->
     _write_text(ranked.orderBy("position"), line, path, mode=mode)
 
 
+def write_rankings(ranked: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """One ranking for each ``source``, in a folder of its own, highest first."""
+    line = F.concat(check_no_delimiter("id", "ranking"), F.lit("\t"), F.col("score").cast("string"))
+    _write_text(ranked.orderBy("source", "position"), line, path, partition_by="source", mode=mode)
+
+
 def read_ranking(spark: SparkSession, path: str) -> DataFrame:
     """``(id, score, position)`` of a ranking file; position is the line number."""
     lines = number_lines(read_lines(spark, path), "position")
