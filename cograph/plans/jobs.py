@@ -82,10 +82,10 @@ def rank_stored_graph_job(spark: SparkSession, tables_dir: str, out: str | None
     """
     out = out or output_root(spark, "rank")
     edges, vertices = _given_graph(spark, tables_dir, out)
-    scaled = edges.select("src", "dst", "weight")
+    links = materialize(textio.rank_state_links(edges))
 
     def save_state(k: int, scores: DataFrame) -> None:
-        textio.write_rank_state(scores, scaled, f"{out}/state/step-{k:03d}")
+        textio.write_rank_state(scores, None, f"{out}/state/step-{k:03d}", links=links)
 
     scores = rank.pagerank_until_stable(edges, vertices=vertices, on_step=save_state)
     ranked = materialize(rank.rank_vertices(scores.select("id", "score")))
@@ -143,8 +143,10 @@ def resume_pagerank(state: DataFrame, done: int, target_step: int, out: str) ->
         state.select("id").unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     )
 
+    links = materialize(textio.rank_state_links(edges))
+
     def save_state(k: int, scores: DataFrame) -> None:
-        textio.write_rank_state(scores, edges, f"{out}/state/step-{done + k:03d}")
+        textio.write_rank_state(scores, None, f"{out}/state/step-{done + k:03d}", links=links)
 
     scores = rank.pagerank(
         edges, iterations=max(0, target_step - done), initial=state.select("id", "score"),
@@ -424,11 +426,16 @@ def delimiter_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _set_aside(spark: SparkSession, parsed: parsers.Parsed, job: str) -> DataFrame:
+    """The valid rows; invalid lines are written, as stored, to a quarantine folder of the job."""
+    parsed.rejects.write.parquet(f"{output_root(spark, job)}/quarantine")
+    return parsed.valid
+
+
 def given_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid edges of the stored adjacency files: ``(src, dst, weight)``."""
-    return parsers.parse_adjacency_lines(read_table(spark, tables_dir, "graph_lines")).valid.select(
-        "src", "dst", "weight"
-    )
+    parsed = parsers.parse_adjacency_lines(read_table(spark, tables_dir, "graph_lines"))
+    return _set_aside(spark, parsed, "graph-lines").select("src", "dst", "weight")
 
 
 def given_graph_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -445,7 +452,7 @@ def given_graph_unnested(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_lines_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed valid rows of the stored pair-count lines."""
-    return parsers.parse_count_lines(read_table(spark, tables_dir, "count_lines")).valid
+    return _set_aside(spark, parsers.parse_count_lines(read_table(spark, tables_dir, "count_lines")), "count-lines")
 
 
 def count_lines_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -460,7 +467,7 @@ def merged_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkpoint_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows of the stored PageRank checkpoint: ``(id, score, step, neighbors)``."""
-    return parsers.parse_rank_lines(read_table(spark, tables_dir, "rank_lines")).valid
+    return _set_aside(spark, parsers.parse_rank_lines(read_table(spark, tables_dir, "rank_lines")), "rank-lines")
 
 
 def checkpoint_next_step(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -473,5 +480,5 @@ def checkpoint_next_step(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows of the stored label files: ``(file_name, round, id, label)``."""
-    return parsers.parse_label_lines(read_table(spark, tables_dir, "label_lines")).valid
+    return _set_aside(spark, parsers.parse_label_lines(read_table(spark, tables_dir, "label_lines")), "label-lines")
 

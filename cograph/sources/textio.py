@@ -144,36 +144,55 @@ def read_adjacency(spark: SparkSession, path: str) -> Parsed:
 
 # ---- rank state -----------------------------------------------------------
 
-def plain_decimal(x: str | Column) -> Column:
+def plain_decimal(x: str | Column, decimals: int = 18) -> Column:
     """A non-negative double as plain decimal text that reads back to the same double."""
     c = F.col(x) if isinstance(x, str) else x
-    s = c.cast("decimal(38,18)").cast("string")
+    s = c.cast(f"decimal(38,{decimals})").cast("string")
     s = F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1")
     return F.regexp_replace(s, r"\.$", "")
 
 
-def write_rank_state(scores: DataFrame, edges: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """id TAB score ``#`` ``dst,w|...``: a resumable PageRank checkpoint.
+def rank_state_links(edges: DataFrame) -> DataFrame:
+    """Each vertex's links as rank state writes them: ``(id, links)``.
 
-    Scores are written with enough digits to read back the same double,
-    weights (``edges`` with four-decimal weights) with four decimals.
+    They don't change from step to step, so a job that writes every step builds
+    them once. Weights of up to four decimals are written with four, others in full.
     """
-    nested = edges.groupBy(F.col("src").alias("id")).agg(
-        F.array_sort(F.collect_list(F.struct("dst", "weight"))).alias("nb")
-    )
-    # A vertex without out-edges has no line: it passes nothing on, and a
-    # resumed run finds it again as the target of some link.
-    rows = scores.select("id", "score").join(nested, on="id")
+    units = F.round(F.col("weight") * 10000)
+    weight = F.when(units / 10000 == F.col("weight"), fixed4(units.cast("long"))).otherwise(plain_decimal("weight", 30))
+    entry = F.concat(check_no_delimiter("dst", "rank_state"), F.lit(","), weight)
+    return edges.select(F.col("src").alias("id"), F.struct("dst", entry.alias("text")).alias("e")).groupBy("id").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list("e")), lambda e: e["text"]), "|").alias("links"))
+
+
+def write_rank_state(
+    scores: DataFrame, edges: DataFrame | None, path: str, mode: str = "errorifexists", links: DataFrame | None = None
+) -> None:
+    """id TAB score ``#`` ``dst,w|...``: a PageRank checkpoint from which a run resumes exactly.
+
+    Scores and weights are written with enough digits to read back the same
+    doubles. A vertex without links has just its score. ``links``, from
+    :func:`rank_state_links`, takes the place of ``edges``.
+    """
+    rows = scores.select("id", "score").join(rank_state_links(edges) if links is None else links, on="id", how="left")
     line = F.concat(
-        check_no_delimiter("id", "rank_state"), F.lit("\t"), plain_decimal("score"), F.lit("#"),
-        _entry_list(F.col("nb"), "rank_state"),
+        check_no_delimiter("id", "rank_state"), F.lit("\t"), plain_decimal("score"),
+        F.coalesce(F.concat(F.lit("#"), F.col("links")), F.lit("")),
     )
     _write_text(rows.orderBy("id"), line, path, mode=mode)
 
 
 def read_rank_state(spark: SparkSession, path: str, step: int) -> Parsed:
-    """Rank-state text back into ``(id, score, step, neighbors)``; bad lines set aside."""
-    return parse_rank_lines(read_lines(spark, path).withColumn("step", F.lit(step).cast("int")))
+    """Rank state written by :func:`write_rank_state` as ``(id, score, step, neighbors)``; bad lines set aside.
+
+    Vertices written without links have no neighbours.
+    """
+    parsed = parse_rank_lines(read_lines(spark, path).withColumn("step", F.lit(step).cast("int")))
+    alone = F.col("line").rlike(r"^[^\t#]+\t[0-9]+(\.[0-9]+)?\z")
+    unlinked = parsed.rejects.where(alone).select(
+        F.substring_index("line", "\t", 1).alias("id"), F.substring_index("line", "\t", -1).cast("double").alias("score"), "step",
+        F.array().cast(parsed.valid.schema["neighbors"].dataType).alias("neighbors"))
+    return Parsed(parsed.valid.unionByName(unlinked), parsed.rejects.where(~alone))
 
 
 # ---- ranking --------------------------------------------------------------

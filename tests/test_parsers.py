@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
+from cograph.plans import jobs
 from cograph.sources import parsers
-from cograph.sources.tables import SCHEMAS
+from cograph.sources.tables import SCHEMAS, read_table
+from cograph.storage import OUTPUT_KEY
 
 
 def count_rows(spark, lines):
@@ -93,3 +97,22 @@ def test_a_lone_hash_is_no_label(spark):
     parsed = parsers.parse_label_lines(df)
     assert [(r.id, r.label) for r in parsed.valid.collect()] == [("b", "#")]
     assert [r.line_id for r in parsed.rejects.collect()] == [0]
+
+
+def test_invalid_lines_are_written_to_quarantine(spark, data_dir, tmp_path):
+    tables = os.path.join(data_dir, "sf0.001")
+    spark.conf.set(OUTPUT_KEY, str(tmp_path))
+    invalid = 0
+    try:
+        for query, table, parse in (
+            (jobs.count_lines_valid, "count_lines", parsers.parse_count_lines), (jobs.given_graph_edges, "graph_lines", parsers.parse_adjacency_lines),
+            (jobs.checkpoint_state, "rank_lines", parsers.parse_rank_lines), (jobs.label_file_rows, "label_lines", parsers.parse_label_lines),
+        ):
+            query(spark, tables)
+            written = spark.read.parquet(f"{tmp_path}/{table.replace('_', '-')}-*/quarantine")
+            expected = parse(read_table(spark, tables, table)).rejects
+            assert sorted(r.line_id for r in written.collect()) == sorted(r.line_id for r in expected.collect())
+            invalid += expected.count()
+    finally:
+        spark.conf.unset(OUTPUT_KEY)
+    assert invalid > 0

@@ -53,7 +53,7 @@ def test_adjacency_and_rank_state_literal(spark):
     assert text_of(out + "/adj") == ["a\t[b,0.2500|c,0.7500]", "b\t[a,1.0000]"]
     scores = spark.createDataFrame([("a", 1.0425), ("b", 0.1 + 0.2), ("c", 0.15)], "id string, score double")
     textio.write_rank_state(scores, edges, out + "/rs")
-    assert text_of(out + "/rs") == ["a\t1.0425#b,0.2500|c,0.7500", "b\t0.30000000000000004#a,1.0000"]
+    assert text_of(out + "/rs") == ["a\t1.0425#b,0.2500|c,0.7500", "b\t0.30000000000000004#a,1.0000", "c\t0.15"]
     back = parsers.parse_rank_lines(textio.read_lines(spark, out + "/rs").withColumn("step", F.lit(1)))
     assert {r.id: r.score for r in back.valid.collect()} == {"a": 1.0425, "b": 0.1 + 0.2}
 
