@@ -20,6 +20,22 @@ def recent_symbols(symbols: np.ndarray, order: int, width: int) -> np.ndarray:
     return recent
 
 
+def recent_in_each(texts: list[bytes], order: int, width: int, symbols: np.ndarray | None = None) -> np.ndarray:
+    """``recent_symbols`` of all texts in a row, each with a line end behind it.
+
+    Every text starts after line ends, never after another text, so what it gets
+    does not depend on its neighbours. ``symbols`` maps bytes to symbols.
+    """
+    edge = b"\n" * order
+    joined = np.frombuffer(edge + edge.join(texts) + edge, np.uint8)
+    recent = recent_symbols(joined if symbols is None else symbols[joined], order, width)
+    ends = np.cumsum([len(t) + order for t in texts])
+    own = np.ones(len(joined), bool)
+    own[:order] = False
+    own[(ends[:, None] + np.arange(1, order)).ravel()] = False
+    return recent[own]
+
+
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted number stands among the sorted keys, and whether it is there."""
     if not len(keys):

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cograph.llm.context_arrays import ContextArrays, find, recent_symbols
+from cograph.llm.context_arrays import ContextArrays, find, recent_in_each, recent_symbols
 from cograph.llm.word_hashes import in_blocks
 from cograph.sources.tables import read_table
 from cograph.storage import materialize
@@ -50,11 +50,10 @@ class ContextTrees:
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each language (column) needs for each text (row)."""
-        joined = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
         # Repeated four-byte strings are looked up once.
-        distinct, place = np.unique(recent_symbols(joined, ORDER, 8), return_inverse=True)
-        starts = np.cumsum([0] + [len(t) + 1 for t in texts])[:-1]
-        return np.stack([np.add.reduceat(column[place], starts) for group in self.groups for column in group.bits(distinct).T], axis=1)
+        distinct, place = np.unique(recent_in_each(texts, ORDER, 8), return_inverse=True)
+        starts = np.cumsum([0] + [len(t) + 1 for t in texts])[:-1]  # a line end is coded too
+        return np.stack([np.add.reduceat(column[place], starts, dtype=np.float64) for group in self.groups for column in group.bits(distinct).T], axis=1)
 
 
 def grow_trees(counts: pd.DataFrame, group_size: int = LANGUAGES) -> ContextTrees:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cograph.llm.context_arrays import ContextArrays, find, recent_symbols
+from cograph.llm.context_arrays import ContextArrays, find, recent_in_each, recent_symbols
 from cograph.llm.word_hashes import WHITE_SPACE, in_blocks, mixed, window_hashes, word_hashes
 from cograph.sources.tables import read_table
 from cograph.storage import materialize
@@ -95,16 +95,13 @@ def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
                 yield marked_pieces(block)
 
     def counted(batches):
-        total = np.zeros(1 << WIDTH * (ORDER + 1), np.int64)
         for batch in batches:
             sizes = batch["piece"].str.len().to_numpy(np.int64)
             own = np.ones(sizes.sum(), bool)
             own[((np.cumsum(sizes) - sizes)[:, None] + np.arange(ORDER)).ravel()] = False
             joined = np.frombuffer(b"".join(batch["piece"]), np.uint8)
             keys, n = np.unique(recent_symbols(joined, ORDER, WIDTH)[own], return_counts=True)
-            total[keys] += n
-        keys = np.flatnonzero(total)
-        yield pd.DataFrame({"recent": keys.astype(np.int32), "n": total[keys]})
+            yield pd.DataFrame({"recent": keys.astype(np.int32), "n": n})
 
     pieces = docs.select(F.col(text).alias("_text")).mapInPandas(cut, "mark long, piece binary")
     once = pieces.groupBy("mark").agg(F.max("piece").alias("piece")).select("piece")
@@ -171,7 +168,7 @@ def text_measures(texts: list[bytes], model: ContextArrays) -> pd.DataFrame:
     marks = np.full(len(texts), np.iinfo(np.uint64).max)
     np.minimum.at(marks, text_of[inside], fives[inside])
 
-    distinct, place = np.unique(recent_symbols(FOLDED[joined], ORDER, WIDTH), return_inverse=True)
+    distinct, place = np.unique(recent_in_each(texts, ORDER, WIDTH, FOLDED), return_inverse=True)
     bits = np.add.reduceat(model.bits(distinct)[:, 0][place], starts, dtype=np.float64)
     return pd.DataFrame({
         "n_words": np.diff(first),

@@ -7,10 +7,11 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cograph.llm import katz, language_id, toxicity
-from cograph.llm.quality import ORDER, WIDTH, judge_quality, kneser_ney
+from cograph.llm.quality import ORDER, WIDTH, judge_quality, kneser_ney, text_measures
 
 
 def test_kneser_ney_adds_up_to_one():
@@ -31,6 +32,18 @@ def brute_measures(text):
     return len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated)
 
 
+def test_scores_do_not_depend_on_neighbouring_texts():
+    texts = [b"in", b"", b"und der Rest", "çà et là".encode(), b"in", b"\n\n"]
+    grams, n = np.unique(np.random.default_rng(1).zipf(1.3, 20_000) % (1 << WIDTH * (ORDER + 1)), return_counts=True)
+    model = kneser_ney(grams, n)
+    together = text_measures(texts, model)
+    for i, text in enumerate(texts):
+        assert text_measures([text], model).iloc[0].to_dict() == together.iloc[i].to_dict()
+    keys, n = np.unique(np.frombuffer(b"in the and of und der die et la le" * 9, np.uint8), return_counts=True)
+    trees = language_id.grow_trees(pd.DataFrame({"lang": ["x", "y"] * len(keys), "recent": np.repeat(keys, 2), "n": np.repeat(n, 2)}))
+    assert (trees.code_lengths(texts) == np.concatenate([trees.code_lengths([t]) for t in texts])).all()
+
+
 def test_quality_measures_and_verdict(documents):
     rng = random.Random(5)
     prose = [" ".join(rng.choices("the cat sat on a mat and then it ran off to see some birds in old trees".split(), k=80)) for _ in range(30)]
