@@ -15,7 +15,9 @@ in place. That sweep looks sequential but is the unique fixed point of
 "recompute every vertex at once, reading this round's guess for smaller
 neighbours and last round's label for larger ones", so each round iterates
 that parallel update from ``guess = old`` until nothing changes; the number
-of inner steps is at most the longest chain of increasing ids plus one.
+of inner steps is at most the longest chain of increasing ids plus one. Only
+vertices with a neighbour whose label they read has just changed are computed
+again, so the work of a step follows the changes of the one before.
 """
 
 from __future__ import annotations
@@ -24,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.operators.graph import graph_vertices
+from cograph.operators.loop_edges import LoopEdges
 from cograph.operators.ordering import counted_positions
-from cograph.storage import StateRing, co_partitioned
+from cograph.storage import StateRing
 
 
 def initial_labels(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
@@ -39,13 +42,13 @@ def initial_labels(edges: DataFrame, vertices: DataFrame | None = None) -> DataF
 
 def label_votes(edges: DataFrame, labels: DataFrame, vote: str = "cnt") -> DataFrame:
     """Votes of each vertex for the labels of its out-neighbours: ``(id, label, votes)``."""
-    return (
-        edges.where(F.col("src") != F.col("dst"))
-        .select("src", "dst", F.col(vote).alias("_v"))
-        .join(labels.select(F.col("id").alias("dst"), "label"), on="dst")
-        .groupBy(F.col("src").alias("id"), "label")
-        .agg(F.sum("_v").alias("votes"))
-    )
+    return _summed(edges.join(labels.select(F.col("id").alias("dst"), "label"), on="dst"), vote)
+
+
+def _summed(labelled: DataFrame, vote: str) -> DataFrame:
+    """Votes from edges that carry the ``label`` of their target: ``(id, label, votes)``."""
+    others = labelled.where(F.col("src") != F.col("dst"))
+    return others.groupBy(F.col("src").alias("id"), "label").agg(F.sum(vote).alias("votes"))
 
 
 def _winners(votes: DataFrame, labels: DataFrame | None = None) -> DataFrame:
@@ -88,15 +91,15 @@ def _label_history_sync(edges, labels, rounds, vote, ring, stop_early):
         if settled:
             hist.append(hist[-1])
             continue
-        nxt, unchanged = _put_flagged(ring, lpa_step(edges, hist[-1], vote), hist[-1], f"round-{r}")
+        nxt, unchanged = _put_flagged(ring, _winners(_summed(edges.meet(hist[-1]), vote), hist[-1]), hist[-1], f"round-{r}")
         settled = stop_early and unchanged
         hist.append(nxt)
     return hist
 
 
-def _prepare(edges: DataFrame, vote: str) -> DataFrame:
-    """Edges partitioned on ``dst``, the key every round joins the labels on."""
-    return co_partitioned(edges.select("src", "dst", vote), "dst")
+def _prepare(edges: DataFrame, vote: str) -> LoopEdges:
+    """Edges kept by ``dst``, the key every round joins the labels on."""
+    return LoopEdges(edges.select("src", "dst", vote), "dst")
 
 
 def lpa_sync(
@@ -111,10 +114,10 @@ def lpa_sync(
     Labels may oscillate with period 2, so the parity of the cap matters.
     """
     e = _prepare(edges, vote)
-    start = initial_labels(e, vertices)
+    start = initial_labels(e.rows, vertices)
     ring = StateRing(edges.sparkSession, "lpa-sync", keep=2)
     final = _label_history_sync(e, start, max_iterations, vote, ring, stop_early=True)[-1]
-    e.unpersist()
+    e.release()
     return final
 
 
@@ -131,16 +134,15 @@ def label_history(
     rounds of in-place propagation over ordinal labels. All rounds are
     present even after a fixed point.
     """
-    spark = edges.sparkSession
     e = _prepare(edges, vote)
-    ring = StateRing(spark, f"lpa-history-{mode}", keep=None)
     if mode == "sync":
-        hist = _label_history_sync(e, initial_labels(e, vertices), rounds or 15, vote, ring, stop_early=True)
+        ring = StateRing(edges.sparkSession, "lpa-history", keep=None)
+        hist = _label_history_sync(e, initial_labels(e.rows, vertices), rounds or 15, vote, ring, stop_early=True)
     elif mode == "async":
-        hist = _async_rounds(e, rounds or 10, vote, ring, vertices)
+        hist = _async_rounds(e, rounds or 10, vote, vertices)
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    e.unpersist()
+    e.release()
     out = None
     for r, df in enumerate(hist):
         tagged = df.select(F.lit(r).cast("int").alias("round"), "id", "label")
@@ -154,50 +156,55 @@ def ordinal_labels(edges: DataFrame, vertices: DataFrame | None = None) -> DataF
     return counted_positions(v, [F.col("id").asc()], "label").select("id", "label")
 
 
-def _async_round(edges: DataFrame, old: DataFrame, vote: str, ring: StateRing, tag: str) -> tuple[DataFrame, int]:
+def _sweep(
+    by_dst: LoopEdges, by_src: LoopEdges, before: DataFrame, vote: str, ring: StateRing, first: bool
+) -> tuple[DataFrame, int]:
     """One in-place sweep in ascending id order, as a parallel fixed point.
 
-    Returns the round's labels and the number of parallel steps taken; one
-    step means the round changed nothing.
+    ``before (id, old, label)`` holds the labels of the last two rounds; the
+    result has the same columns one round later. Also returns the number of
+    parallel steps taken; one step means the round changed nothing.
     """
-    e = edges.where(F.col("src") != F.col("dst"))
-    guess = old
+    # A label that changed in the last round is new only to smaller vertices: larger ones have read it there.
+    moved = None if first else before.where("old != label").select("id")
+    reader = F.col("src") < F.col("dst")
+    state = before.select("id", F.col("label").alias("old"), "label")
     step = 0
     while True:
         step += 1
-        # A vertex reads this round's guess for smaller neighbours, last round's for the rest.
-        seen = (
-            e.select("src", "dst", F.col(vote).alias("_v"))
-            .join(old.select(F.col("id").alias("dst"), F.col("label").alias("_old")), on="dst")
-            .join(guess.select(F.col("id").alias("dst"), F.col("label").alias("_new")), on="dst")
-            .select(
-                F.col("src").alias("id"),
-                F.when(F.col("dst") < F.col("src"), F.col("_new")).otherwise(F.col("_old")).alias("label"),
-                "_v",
-            )
-        )
-        votes = seen.groupBy("id", "label").agg(F.sum("_v").alias("votes"))
-        nxt, unchanged = _put_flagged(ring, _winners(votes, old), guess, f"{tag}-inner-{step}")
-        if unchanged:
-            return nxt, step
-        guess = nxt
-
-
-def _async_rounds(
-    edges: DataFrame, rounds: int, vote: str, ring: StateRing, vertices: DataFrame | None = None
-) -> list[DataFrame]:
-    hist = [ring.put(ordinal_labels(edges, vertices), "round-0")]
-    settled = False
+        if moved is None:
+            seen = by_dst.meet(state)
+        else:
+            readers = by_dst.meet(moved).where(reader).select(F.col("src").alias("id")).distinct()
+            seen = by_src.meet(readers).join(state.withColumnRenamed("id", "dst"), on="dst")
+        # A vertex reads this round's label of smaller neighbours, last round's of the rest.
+        read = F.when(F.col("dst") < F.col("src"), F.col("label")).otherwise(F.col("old"))
+        new = _winners(_summed(seen.select("src", "dst", vote, read.alias("label")), vote))
+        written = ring.put(
+            state.join(new.withColumnRenamed("label", "_new"), on="id", how="left").select(
+                "id", "old", F.coalesce("_new", "label").alias("label"),
+                F.coalesce(F.col("_new") != F.col("label"), F.lit(False)).alias("_changed")),
+            f"step-{step}")
+        state, moved = written.drop("_changed"), written.where("_changed").select("id")
+        if moved.isEmpty():
+            return state, step
+        reader = F.col("src") > F.col("dst")
+
+
+def _async_rounds(edges: LoopEdges, rounds: int, vote: str, vertices: DataFrame | None = None) -> list[DataFrame]:
+    """Labels after every round, round 0 included."""
+    spark = edges.rows.sparkSession
+    start = ordinal_labels(edges.rows, vertices)
+    by_src = LoopEdges(edges.rows, "src")
+    hist, state, settled = [start], start.withColumn("old", F.col("label")), False
     for r in range(1, rounds + 1):
-        if settled:
-            hist.append(hist[-1])
-            continue
-        # Each round's steps get their own folders; the last one is the round's
-        # result and stays while later rounds read it.
-        inner = StateRing(edges.sparkSession, f"lpa-async-round-{r}", keep=2)
-        nxt, steps = _async_round(edges, hist[-1], vote, inner, f"round-{r}")
-        settled = steps == 1
-        hist.append(nxt)
+        if not settled:
+            # Each round's steps get their own folders; the last one is the round's
+            # result and stays while later rounds read it.
+            state, steps = _sweep(edges, by_src, state, vote, StateRing(spark, f"lpa-async-round-{r}", keep=2), r == 1)
+            settled = steps == 1
+        hist.append(state.select("id", "label"))
+    by_src.release()
     return hist
 
 
@@ -210,9 +217,8 @@ def lpa_async(
     sequential sweep in ascending id order.
     """
     e = _prepare(edges, vote)
-    ring = StateRing(edges.sparkSession, "lpa-async", keep=2)
-    final = _async_rounds(e, iterations, vote, ring, vertices)[-1]
-    e.unpersist()
+    final = _async_rounds(e, iterations, vote, vertices)[-1]
+    e.release()
     return final
 
 

@@ -8,11 +8,12 @@ two-level hash aggregate (partial sums before the shuffle), so a hot pair
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.functions.text import half_up_units
 from cograph.operators.mentions import mention_pairs
+from cograph.storage import materialize
 
 
 def cooccurrence_counts(mentions: DataFrame) -> DataFrame:
@@ -75,17 +76,24 @@ def vertex_strength(counts: DataFrame) -> DataFrame:
     return counts.groupBy(F.col("src").alias("id")).agg(F.sum("cnt").cast("long").alias("strength"))
 
 
+def with_strength(counts: DataFrame) -> DataFrame:
+    """Each pair count with the total of its source: ``(src, dst, cnt, strength)``.
+
+    The counts are written once and joined with their sums, so a hub's pairs
+    are summed in parts and never sorted or held by one task.
+    """
+    pairs = materialize(counts.select("src", "dst", "cnt"))
+    return pairs.join(vertex_strength(pairs).withColumnRenamed("id", "src"), on="src").select("src", "dst", "cnt", "strength")
+
+
 def normalize_weights(counts: DataFrame, scale: int | None = None) -> DataFrame:
     """Weight each edge by its share of the source's total: ``(src, dst, cnt, weight)``.
 
     ``scale=None`` keeps full double precision; ``scale=4`` rounds the share
     half-up to four decimals in exact integer arithmetic, as the written
-    graph files carry it. The total is a window sum over the source's
-    aggregated pairs, so the counts are computed once; a source's group
-    holds at most one row per other vertex.
+    graph files carry it.
     """
-    total = F.sum("cnt").over(Window.partitionBy("src"))
-    joined = counts.select("src", "dst", "cnt").withColumn("strength", total)
+    joined = with_strength(counts)
     if scale is None:
         weight = F.col("cnt") / F.col("strength")
     elif scale == 4:

@@ -20,13 +20,14 @@ from __future__ import annotations
 import logging
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cograph.functions.text import half_up_units
-from cograph.operators.graph import graph_vertices
+from cograph.operators.graph import graph_vertices, with_strength
+from cograph.operators.loop_edges import LoopEdges
 from cograph.operators.ordering import ROWS_PER_TASK, counted_positions, global_positions
-from cograph.storage import StateRing, co_partitioned, materialize
+from cograph.storage import StateRing, materialize
 
 log = logging.getLogger(__name__)
 
@@ -52,11 +53,13 @@ def pagerank_step(
     """
     if vertices is None:
         vertices = scores.select("id").unionByName(graph_vertices(edges)).distinct()
-    contrib = (
-        edges.select("src", "dst", "weight")
-        .join(scores.select(F.col("id").alias("src"), "score"), on="src")
-        .select(F.col("dst").alias("id"), (F.col("score") * F.col("weight")).alias("_c"))
-    )
+    scored = edges.select("src", "dst", "weight").join(scores.select(F.col("id").alias("src"), "score"), on="src")
+    return _passed_on(scored, vertices, damping)
+
+
+def _passed_on(scored: DataFrame, vertices: DataFrame, damping: float) -> DataFrame:
+    """New scores of ``vertices`` from edges ``(dst, weight, score)`` that carry the score of their source."""
+    contrib = scored.select(F.col("dst").alias("id"), (F.col("score") * F.col("weight")).alias("_c"))
     # Every vertex enters the sum with a zero, so vertices without in-edges
     # get the teleport term; one aggregate replaces a join with the vertices.
     zeros = vertices.select("id", F.lit(0.0).alias("_c"))
@@ -72,10 +75,10 @@ def teleport(damping: float) -> float:
     return float(Decimal(1) - Decimal(str(damping)))
 
 
-def _prepare(edges: DataFrame, vertices: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Edges partitioned on ``src`` (the join key of every step) and the vertex table."""
-    e = co_partitioned(edges.select("src", "dst", "weight"), "src")
-    v = materialize(vertices.select("id") if vertices is not None else graph_vertices(e))
+def _prepare(edges: DataFrame, vertices: DataFrame | None = None) -> tuple[LoopEdges, DataFrame]:
+    """Edges kept by ``src`` (the join key of every step) and the vertex table."""
+    e = LoopEdges(edges.select("src", "dst", "weight"), "src")
+    v = materialize(vertices.select("id") if vertices is not None else graph_vertices(e.rows))
     return e, v
 
 
@@ -98,10 +101,10 @@ def pagerank(
     scores = v.select("id", F.lit(1.0).alias("score")) if initial is None else initial.select("id", "score")
     scores = ring.put(scores, "step-0")
     for k in range(1, iterations + 1):
-        scores = ring.put(pagerank_step(e, scores, v, damping), f"step-{k}")
+        scores = ring.put(_passed_on(e.meet(scores), v, damping), f"step-{k}")
         if on_step is not None:
             on_step(k, scores)
-    e.unpersist()
+    e.release()
     return scores
 
 
@@ -186,9 +189,9 @@ def pagerank_until_stable(
     ring = StateRing(spark, "pagerank-stable", keep=3)
     start = v.select("id", F.lit(1.0).alias("score"))
     scores, k = _iterate_until_stable(
-        e, v, start, lambda s: pagerank_step(e, s, v, damping), order_key, max_iterations, ring, on_step
+        e, v, start, lambda s: _passed_on(e.meet(s.select("id", "score")), v, damping), order_key, max_iterations, ring, on_step
     )
-    e.unpersist()
+    e.release()
     return scores.select("id", "score", F.lit(k).cast("int").alias("iterations"))
 
 
@@ -208,16 +211,13 @@ def pagerank_quantized(
     iterations)`` with ``score = s / 10000``.
     """
     spark = edges.sparkSession
-    total = F.sum("cnt").over(Window.partitionBy("src"))
-    w = edges.select("src", "dst", "cnt").withColumn("_t", total).select(
-        "src", "dst", half_up_units("cnt", "_t").alias("w")
-    )
-    e = co_partitioned(w, "src")
-    v = materialize(vertices.select("id") if vertices is not None else graph_vertices(e))
+    w = with_strength(edges).select("src", "dst", half_up_units("cnt", "strength").alias("w"))
+    e = LoopEdges(w, "src")
+    v = materialize(vertices.select("id") if vertices is not None else graph_vertices(e.rows))
 
     def step(s: DataFrame) -> DataFrame:
         c = F.floor((F.lit(2) * F.col("s") * F.col("w") + F.lit(10000)) / F.lit(20000)).cast("long")
-        contrib = e.join(s.select(F.col("id").alias("src"), F.col("score").alias("s")), on="src").select(
+        contrib = e.meet(s.select("id", F.col("score").alias("s"))).select(
             F.col("dst").alias("id"), c.alias("_c")
         )
         # Zeros for every vertex, so vertices without in-edges get the teleport term.
@@ -235,7 +235,7 @@ def pagerank_quantized(
         scores, k = ring.put(start, "step-0"), steps
         for i in range(1, steps + 1):
             scores = ring.put(step(scores), f"step-{i}")
-    e.unpersist()
+    e.release()
     return scores.select(
         "id", (F.col("score") / F.lit(10000.0)).alias("score"), F.lit(k).cast("int").alias("iterations")
     )
@@ -272,12 +272,12 @@ def pagerank_converged(
     e, v = _prepare(edges, vertices)
     target = teleport(damping) * rel_error * 0.5
     # Where no vertex passes on more than it has, a limit always exists.
-    largest = e.groupBy("src").agg(F.sum("weight").alias("s")).agg(F.max("s")).first()[0] or 0.0
+    largest = e.rows.groupBy("src").agg(F.sum("weight").alias("s")).agg(F.max("s")).first()[0] or 0.0
     may_grow = damping * float(largest) >= 1.0
     ring = StateRing(spark, "pagerank-converged", keep=6)
 
     def step(s):
-        return pagerank_step(e, s, v, damping)
+        return _passed_on(e.meet(s.select("id", "score")), v, damping)
 
     def change(a: DataFrame, b: DataFrame) -> float:
         d = a.join(b.withColumnRenamed("score", "_b"), on="id").agg(F.max(F.abs(F.col("score") - F.col("_b"))))
@@ -304,7 +304,7 @@ def pagerank_converged(
             changes.append(change(cur, prev))
             if changes[-1] <= target:
                 return cur
-            if may_grow and k % 16 == 0 and _grows_without_limit(e, cur, damping):
+            if may_grow and k % 16 == 0 and _grows_without_limit(e.rows, cur, damping):
                 raise ValueError("the weights of some vertices give scores without a finite limit")
             if len(changes) >= 3 and k % 4 == 0:
                 # Rate of the slowest error mode, from successive changes.
@@ -323,7 +323,7 @@ def pagerank_converged(
     try:
         return solve()
     finally:
-        e.unpersist()
+        e.release()
 
 
 def _grows_without_limit(edges: DataFrame, scores: DataFrame, damping: float) -> bool:

@@ -114,20 +114,18 @@ BYTES_PER_PARTITION = 128 * 1024 * 1024
 LEAST_BYTES_PER_PARTITION = 2 * 1024 * 1024
 
 
-def co_partitioned(df: DataFrame, key: str) -> DataFrame:
-    """Write ``df``, then hash-partition it on ``key`` once and keep it persisted.
+def co_partitioned(written: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition a table of :func:`materialize` on ``keys`` once and keep it persisted.
 
     The partition count follows the written size: one for each core while
     partitions hold ``LEAST_BYTES_PER_PARTITION``, and as many as it takes to
     keep each under ``BYTES_PER_PARTITION``.
 
-    Loops that join this table on ``key`` every round then move only the
+    Loops that join this table on ``keys`` every round then move only the
     other (vertex-sized) side; a lost cached block is rebuilt from the
     written files, not from the lineage. Call ``unpersist()`` when done.
     """
-    spark = df.sparkSession
-    written = materialize(df)
     size = int(str(written._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    cores = spark.sparkContext.defaultParallelism
+    cores = written.sparkSession.sparkContext.defaultParallelism
     n = max(1, min(cores, size // LEAST_BYTES_PER_PARTITION), -(-size // BYTES_PER_PARTITION))
-    return written.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
+    return written.repartition(n, *keys).persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from cograph.operators import community
+from cograph.operators.loop_edges import LoopEdges
 
 
 def sequential_async(edges, rounds):
@@ -106,3 +107,28 @@ def test_labels_by_community_positions(spark):
     ).repartition(3)
     got = sorted((r.position, r.label, r.id) for r in community.labels_by_community(labels).collect())
     assert got == [(1, "a", "c"), (2, "a", "e"), (3, "b", "a"), (4, "b", "d"), (5, "c", "b")]
+
+
+@pytest.mark.parametrize("per_part", [1, 3, 1000])
+def test_edges_of_hubs_meet_every_vertex_row_once(spark, per_part):
+    rows = [("hub", f"n{i}", i) for i in range(10)] + [("n1", "hub", 5), ("n1", "hub", 5), ("n2", "n3", 1)]
+    edges = spark.createDataFrame(rows, "src string, dst string, cnt long")
+    vertices = spark.createDataFrame([("hub", 1.5), ("n1", 2.5), ("lonely", 3.5)], "id string, score double")
+    kept = LoopEdges(edges, "src", edges_per_part=per_part)
+    assert (kept.hubs is None) == (per_part == 1000)
+    score = {"hub": 1.5, "n1": 2.5}
+    got = sorted((r.src, r.dst, r.cnt, r.score) for r in kept.meet(vertices).collect())
+    assert got == sorted((*r, score[r[0]]) for r in rows if r[0] in score)
+    assert sorted(map(tuple, kept.rows.collect())) == sorted(rows)
+    kept.release()
+
+
+def test_rounds_with_split_hubs(spark, monkeypatch):
+    monkeypatch.setattr(LoopEdges.__init__, "__defaults__", (2,))
+    rows = random_edges(8)
+    df = spark.createDataFrame(rows, "src string, dst string, cnt long")
+    for mode, model in (("sync", sequential_sync), ("async", sequential_async)):
+        got = collections.defaultdict(dict)
+        for r in community.label_history(df, mode, rounds=5).collect():
+            got[r.round][r.id] = r.label
+        assert got == {k: model(rows, k) for k in range(6)}
