@@ -86,6 +86,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def paths_like(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the files and folders that match a glob pattern."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return [str(f.getPath()) for f in found or []]
+
+
 class StateRing:
     """Keeps the last few materialised states of a loop and removes older ones.
 

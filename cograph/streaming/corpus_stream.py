@@ -10,7 +10,7 @@ after a stop neither loses nor repeats a line.
 Tables kept up to date by aggregations are written by ``foreachBatch`` as a
 change log: each micro-batch writes the rows it changed into a new
 ``batch=<id>/attempt=<uuid>`` folder. A batch replayed after a failure
-writes the same rows again under another attempt; readers take one attempt
+writes the same rows again under another attempt; readers take one finished attempt
 per batch and the newest batch per key (:func:`read_latest`), so nothing is
 counted twice and nothing written earlier is ever deleted.
 """
@@ -28,7 +28,7 @@ from cograph.operators.graph import cooccurrence_counts, normalize_weights
 from cograph.operators.mentions import extract_mentions, name_occurrences
 from cograph.functions.text import source_name, strip_one_cr
 from cograph.sources.tables import SCHEMAS
-from cograph.storage import path_exists
+from cograph.storage import paths_like
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -83,17 +83,23 @@ def _change_log_writer(target: str, after=None):
     return write
 
 
-def _one_attempt(log: DataFrame) -> DataFrame:
-    """Rows of a single attempt per batch (the largest attempt id)."""
-    chosen = log.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return log.join(chosen, on=["batch", "attempt"]).drop("attempt")
+def _finished(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of one finished attempt per batch, with their ``batch``.
+
+    An attempt whose write was cut short has no ``_SUCCESS`` file and isn't
+    read; finished attempts of a batch hold the same rows.
+    """
+    marks = paths_like(spark, f"{path}/batch=*/attempt=*/_SUCCESS")
+    chosen = {m.split("/")[-3]: m.removesuffix("/_SUCCESS") for m in sorted(marks)}
+    if not chosen:
+        raise FileNotFoundError(f"no finished batch in {path}")
+    return spark.read.option("basePath", path).parquet(*chosen.values()).drop("attempt")
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest row per key of a change log written by these jobs."""
-    log = _one_attempt(spark.read.option("basePath", path).parquet(path))
     newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return log.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch")
+    return _finished(spark, path).withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch")
 
 
 def pair_count_stream(
@@ -142,7 +148,8 @@ def ranking_refresh_stream(
     def refresh(spark: SparkSession, batch_id: int) -> None:
         counts = read_latest(spark, counts_output, ["src", "dst"])
         graph = normalize_weights(counts)
-        previous = latest_ranking(spark, ranking_output) if path_exists(spark, ranking_output) else None
+        ranked = paths_like(spark, f"{ranking_output}/batch=*/attempt=*/_SUCCESS")
+        previous = latest_ranking(spark, ranking_output) if ranked else None
         scores = rank.pagerank_converged(graph, rel_error=rel_error, initial=previous)
         scores.write.parquet(_attempt_path(ranking_output, batch_id))
 
@@ -151,7 +158,7 @@ def ranking_refresh_stream(
 
 def latest_ranking(spark: SparkSession, ranking_output: str) -> DataFrame:
     """Scores of the newest refresh."""
-    log = _one_attempt(spark.read.parquet(ranking_output))
+    log = _finished(spark, ranking_output)
     newest = log.agg(F.max("batch")).first()[0]
     return log.where(F.col("batch") == newest).select("id", "score")
 
@@ -183,6 +190,6 @@ def community_refresh_stream(
 
 def latest_labels(spark: SparkSession, labels_output: str) -> DataFrame:
     """Labels of the newest refresh: ``(id, label)``."""
-    log = _one_attempt(spark.read.parquet(labels_output))
+    log = _finished(spark, labels_output)
     newest = log.agg(F.max("batch")).first()[0]
     return log.where(F.col("batch") == newest).select("id", "label")

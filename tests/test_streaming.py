@@ -95,3 +95,13 @@ def test_count_file_in_parts_delivered_again(spark):
     run(count_merge.count_file_stream(spark, f"{base}/landing/*", store, checkpoint))
     got = {r.src: (r.cnt, r.files) for r in count_merge.merged_counts(spark, store).collect()}
     assert got == {f"a{d}": (sum(i for i in range(1, 101) if i % 10 == d), 1) for d in range(10)}
+
+
+def test_attempts_cut_short_are_not_read(spark):
+    log = f"{tempfile.mkdtemp(prefix='log-')}/counts"
+    rows = lambda *r: spark.createDataFrame(r, "src string, dst string, cnt long").coalesce(1)
+    rows(("a", "b", 1), ("b", "a", 1)).write.parquet(f"{log}/batch=0/attempt=a1")
+    rows(("a", "b", 3)).write.parquet(f"{log}/batch=1/attempt=a1")
+    rows(("a", "b", 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{log}/batch=1/attempt=a2")
+    rows(("a", "b", 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{log}/batch=2/attempt=a1")
+    assert sorted(map(tuple, corpus_stream.read_latest(spark, log, ["src", "dst"]).collect())) == [("a", "b", 3), ("b", "a", 1)]
