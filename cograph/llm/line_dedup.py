@@ -7,7 +7,9 @@ removed, overlapping ones together. What counts is the length of the whole run o
 consecutive windows, so a long passage goes however short its lines are. Lines
 are also cut after sentence and clause marks, and white space around them does
 not count, so text whose line breaks stand after other marks still matches. A
-line break inside a clause makes other lines, which do not match.
+line break inside a clause makes other lines, which do not match. Clauses that a
+few sentences happen to share stay: only a long passage may begin or end inside
+a sentence, of a shorter one the whole sentences go.
 
 Only DataFrame functions are used. The windows travel as hashes, and their
 first occurrence is found with partial aggregates, so a line that a third of
@@ -23,11 +25,14 @@ from cograph.sources.tables import read_table
 from cograph.storage import materialize
 
 # Where a line is cut: at line breaks, and after marks that end a sentence or clause.
-LINE_ENDS = r"(?<=\n)|(?<=[.!?;:,|] )"
+LINE_ENDS = r"(?<=[\n ])(?<=\n|[.!?;:,|] )"
+SENTENCE_END = r"(\n|[.!?|] )$"
 WHITE_SPACE = " \t\n\r\f\v"
 WINDOW = 3
 # Runs of windows with fewer characters are left alone: a few short phrases repeat by chance.
 LEAST_CHARS = 60
+# Runs of so many characters, about 40 words, go whole, also where they begin or end inside a sentence.
+LONG_CHARS = 240
 
 
 def split_lines(text: Column) -> Column:
@@ -68,14 +73,32 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def without_runs(text: Column, runs: Column) -> Column:
-    """The text without the lines of the runs that have ``LEAST_CHARS`` characters or more.
+    """The text without the lines of its runs.
 
-    What stays are the stretches from the end of one run to the start of the
-    next; runs that overlap or touch have none between them.
+    Runs under ``LONG_CHARS`` characters are first cut down to whole sentences,
+    and stay if that leaves fewer than ``LEAST_CHARS``. What stays are the
+    stretches from the end of one run to the start of the next; runs that overlap
+    or touch have none between them.
     """
+    def chars(lines: Column, r: Column) -> Column:
+        return F.aggregate(F.slice(lines, r.start + 1, r["lines"]), F.lit(0), lambda n, x: n + F.length(F.trim(x)))
+
     def long_enough(parts: Column) -> Column:
-        chars = lambda r: F.aggregate(F.slice(parts.lines, r.start + 1, r["lines"]), F.lit(0), lambda n, x: n + F.length(F.trim(x)))
-        return F.struct(parts.lines.alias("lines"), F.filter(parts.runs, lambda r: chars(r) >= LEAST_CHARS).alias("runs"))
+        lines = parts.lines
+
+        def ends_sentence(i: Column) -> Column:
+            """Whether a sentence ends with line ``i``; the text's start and end count, too."""
+            return (i < 0) | (i >= F.size(lines) - 1) | F.coalesce(F.get(lines, i).rlike(SENTENCE_END), F.lit(False))
+
+        def whole_sentences(r: Column) -> Column:
+            # Ends of sentences from just before the run to its last line; the stretch between the outer two goes.
+            ends = F.array(F.filter(F.sequence(r.start - 1, r.start + r["lines"] - 1), ends_sentence))
+            return F.transform(ends, lambda e: F.struct(
+                (F.coalesce(F.array_min(e), r.start - 1) + 1).alias("start"),
+                F.coalesce(F.array_max(e) - F.array_min(e), F.lit(0)).alias("lines")))[0]
+
+        fitted = F.transform(parts.runs, lambda r: F.when(chars(lines, r) >= LONG_CHARS, r).otherwise(whole_sentences(r)))
+        return F.struct(lines.alias("lines"), F.filter(fitted, lambda r: (r["lines"] > 0) & (chars(lines, r) >= LEAST_CHARS)).alias("runs"))
 
     def rest(parts: Column) -> Column:
         stretches = F.arrays_zip(
@@ -93,16 +116,18 @@ def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "
     """Take later occurrences of repeated three-line windows out of the texts.
 
     The text column is replaced and all others pass through. Every occurrence
-    but the first goes, also within one document, where the whole run has at least
-    ``LEAST_CHARS`` characters; of rows that repeat a key, all lose the lines that
+    but the first goes, also within one document, as far as :func:`without_runs`
+    says; of rows that repeat a key, all lose the lines that
     any of them should lose. Null texts stay null,
     texts of fewer than three lines and rows without a key stay as they are,
     and an empty table stays empty. A text whose every line goes becomes empty.
     """
     removed = repeated_lines(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null"))
-    joined = docs.join(removed.select(F.col("doc").alias("_doc"), F.col("runs").alias("_runs")), F.col(key) == F.col("_doc"), "left")
-    return joined.withColumn(text, F.when(F.col("_runs").isNull(), F.col(text)).otherwise(
-        without_runs(F.col(text), F.col("_runs")))).drop("_doc", "_runs")
+    # Names longer than any of the table's can't clash with them.
+    doc, runs = (name + "_" * max(map(len, docs.columns)) for name in ("doc", "runs"))
+    joined = docs.join(removed.select(F.col("doc").alias(doc), F.col("runs").alias(runs)), F.col(key) == F.col(doc), "left")
+    return joined.withColumn(text, F.when(F.col(runs).isNull(), F.col(text)).otherwise(
+        without_runs(F.col(text), F.col(runs)))).drop(doc, runs)
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

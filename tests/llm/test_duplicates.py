@@ -89,6 +89,21 @@ def test_passages_with_line_breaks_after_other_marks_go(documents):
     assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}[2] == "other end"
 
 
+def test_clauses_inside_a_sentence_stay(documents):
+    clauses = "as always, with very great care and much love, in our own big and sunny kitchen, "
+    sentences = "It was a very long day for everyone. Nobody had slept at all, or so they said. "
+    docs = documents((1, "We made it, " + clauses + "last year."), (2, "They failed it, " + clauses + "this year."),
+                     (3, "One, two. " + sentences + "But then, of course, it rained."), (4, "Three. " + sentences + "But then, of course, we left."))
+    got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert got[2] == "They failed it, " + clauses + "this year."
+    assert got[4] == "Three. But then, of course, we left."
+
+
+def test_dedup_beside_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, PASSAGE, 7, 8), (2, PASSAGE, 7, 8)], "doc_id long, text string, _runs int, _doc int")
+    assert sorted(map(tuple, remove_repeated_lines(docs).collect())) == [(1, PASSAGE, 7, 8), (2, "", 7, 8)]
+
+
 QUESTION = "If Anna has 12 apples and gives 5 kg of them to Ben then how many apples does Anna still have in the basket today?"
 
 
