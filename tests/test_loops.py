@@ -2,7 +2,7 @@
 
 import pytest
 
-from cograph.operators import rank
+from cograph.operators import community, rank
 from cograph.storage import StateRing
 
 EDGES = [("a", "b", 2, 0.5), ("a", "c", 2, 0.5), ("b", "a", 2, 1.0), ("c", "a", 2, 1.0)]
@@ -26,3 +26,10 @@ def test_ranking_rounds_broadcast_nothing(spark, plans):
     scores = {r.id: r.score for r in rank.pagerank_converged(edges).collect()}
     assert scores["b"] == pytest.approx(scores["c"]) and scores["a"] > scores["b"]
     assert len(plans) > 2 and not any("Broadcast" in p for p in plans)
+
+
+@pytest.mark.parametrize("propagate", [community.lpa_sync, community.lpa_async])
+def test_label_rounds_broadcast_nothing(spark, plans, propagate):
+    edges = spark.createDataFrame(EDGES, "src string, dst string, cnt long, weight double")
+    assert propagate(edges, 2).count() == 3
+    assert len(plans) > 1 and not any("Broadcast" in p for p in plans)
