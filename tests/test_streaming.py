@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from cograph.operators import rank
 from cograph.operators.graph import cooccurrence_counts
 from cograph.operators.mentions import extract_mentions
 from cograph.sources.corpus import corpus_lines
@@ -105,3 +107,36 @@ def test_attempts_cut_short_are_not_read(spark):
     rows(("a", "b", 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{log}/batch=1/attempt=a2")
     rows(("a", "b", 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{log}/batch=2/attempt=a1")
     assert sorted(map(tuple, corpus_stream.read_latest(spark, log, ["src", "dst"]).collect())) == [("a", "b", 3), ("b", "a", 1)]
+
+
+def refreshed(spark, monkeypatch, start, module, method, **settings):
+    """Output folder of a refresh of two separate pairs, in a session that asks for many partitions."""
+    base = tempfile.mkdtemp(prefix="refresh-")
+    deliver(spark, f"{base}/landing", [(1, "c/a.txt", 1, "Ann met Bob", at(1)), (2, "c/a.txt", 2, "Dee and Eve", at(1))], "d1")
+    terms = spark.createDataFrame([(t,) for t in TERMS], "term string")
+    adaptive, whole = [], getattr(module, method)
+
+    def noted(edges, **given):
+        adaptive.append(edges.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return whole(edges, **given)
+
+    monkeypatch.setattr(module, method, noted)
+    key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    spark.conf.set(key, 5 * cores)
+    try:
+        rows = corpus_stream.line_stream(spark, f"{base}/landing/*")
+        query = start(rows, terms, f"{base}/counts", f"{base}/out", f"{base}/checkpoint", **settings)
+        assert spark.conf.get(key) == str(5 * cores)
+        run(query)
+    finally:
+        spark.conf.set(key, before)
+    assert adaptive and set(adaptive) == {"true"}
+    assert {o.numShufflePartitions for p in query.recentProgress for o in p.stateOperators} == {2 * cores}
+    return f"{base}/out"
+
+
+def test_ranking_refresh_does_not_pay_for_idle_partitions(spark, monkeypatch):
+    out = refreshed(spark, monkeypatch, corpus_stream.ranking_refresh_stream, rank, "pagerank_converged")
+    got = {r.id: r.score for r in corpus_stream.latest_ranking(spark, out).collect()}
+    assert got == pytest.approx(dict.fromkeys(["Ann", "Bob", "Dee", "Eve"], 1.0), rel=1e-6)
