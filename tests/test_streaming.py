@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cograph.operators import rank
+from cograph.operators import community, rank
 from cograph.operators.graph import cooccurrence_counts
 from cograph.operators.mentions import extract_mentions
 from cograph.sources.corpus import corpus_lines
@@ -140,3 +140,9 @@ def test_ranking_refresh_does_not_pay_for_idle_partitions(spark, monkeypatch):
     out = refreshed(spark, monkeypatch, corpus_stream.ranking_refresh_stream, rank, "pagerank_converged")
     got = {r.id: r.score for r in corpus_stream.latest_ranking(spark, out).collect()}
     assert got == pytest.approx(dict.fromkeys(["Ann", "Bob", "Dee", "Eve"], 1.0), rel=1e-6)
+
+
+def test_community_refresh_does_not_pay_for_idle_partitions(spark, monkeypatch):
+    out = refreshed(spark, monkeypatch, corpus_stream.community_refresh_stream, community, "lpa_sync", rounds=1)
+    got = {r.id: r.label for r in corpus_stream.latest_labels(spark, out).collect()}
+    assert got == {"Ann": "Bob", "Bob": "Ann", "Dee": "Eve", "Eve": "Dee"}
