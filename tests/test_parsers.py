@@ -116,3 +116,19 @@ def test_invalid_lines_are_written_to_quarantine(spark, data_dir, tmp_path):
     finally:
         spark.conf.unset(OUTPUT_KEY)
     assert invalid > 0
+
+
+def test_sound_lines_are_not_joined_with_all_ids(spark):
+    lines = spark.createDataFrame([(i, "g", f"v{i}\t[v{i + 1},1.0000]") for i in range(50)], "line_id long, file_name string, line string")
+    edges = parsers.parse_adjacency_lines(lines).valid
+    assert len(edges.collect()) == 50
+    assert "Join" not in edges._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_only_ids_with_two_lines_are_rejected(spark):
+    texts = ["a\t[b,1.0000]", "a\t[b,1.0000]", "b\t[a,1.0000]", "b\t[c,1.0000]", "c\t[]", "c\tbroken"]
+    lines = spark.createDataFrame([(i, "g", x) for i, x in enumerate(texts)], "line_id long, file_name string, line string")
+    parsed = parsers.parse_adjacency_lines(lines)
+    assert [(r.src, r.dst) for r in parsed.valid.collect()] == [("a", "b")]
+    assert {r.id for r in parsed.ids.collect()} == {"a", "c"}
+    assert {r.line_id for r in parsed.rejects.collect()} == {2, 3, 5}
