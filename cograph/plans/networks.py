@@ -24,7 +24,7 @@ def rank_each_source(tagged: DataFrame) -> DataFrame:
     graph = materialize(normalize_weights(grouped_cooccurrence_counts(tagged, "source")))
     scores = rank.pagerank(graph, iterations=15)
     labels = community.lpa_sync(graph, max_iterations=15)
-    found = materialize(scores.join(labels, on="id").select(
+    found = materialize(scores.join(labels.hint("merge"), on="id").select(
         F.col("id.group").alias("source"), F.col("id.name").alias("id"), "score", F.col("label.name").alias("label")))
     placed = counted_positions(found, [F.col("source").asc(), rank.order_key().desc(), F.col("id").asc()], "_place")
     # A source's names follow each other, so its first place turns places into positions.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cograph.operators import community, rank
 from cograph.operators.graph import cooccurrence_counts, normalize_weights, standout_ties
 from cograph.operators.mentions import extract_mentions, shadowed_mentions
+from cograph.plans import networks
 from cograph.plans.networks import rank_each_source
 from cograph.sources import textio
 
@@ -140,3 +141,11 @@ def test_scores_without_a_limit_fail(spark):
     rows = [("a", "b", 1.3), ("b", "a", 1.2), ("a", "c", 0.5), ("c", "d", 1.0), ("d", "c", 0.9)]
     with pytest.raises(ValueError, match="without a finite limit"):
         rank.pagerank_converged(weighted(spark, rows))
+
+
+def test_names_of_all_books_stay_off_the_driver(spark, monkeypatch):
+    plans, whole = [], networks.materialize
+    monkeypatch.setattr(networks, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or whole(df))
+    tagged = spark.createDataFrame([("a", ["Ann", "Bob"]), ("b", ["Ann", "Eve"])], "source string, mentions array<string>")
+    assert networks.rank_each_source(tagged).count() == 4
+    assert plans and not any("BroadcastHashJoin" in p for p in plans)
