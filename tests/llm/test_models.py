@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -108,6 +109,24 @@ def test_katz_beats_single_words_on_unseen_text(spark):
     assert [r.n_tokens for r in got if r.id == 60] == [1]
 
 
+def test_katz_leaves_no_tables_of_ngrams(spark, documents, tmp_path):
+    rng = random.Random(8)
+    rows = [(i, " ".join(str(rng.randrange(3000)) for _ in range(400))) for i in range(300)] + [(300, None)]
+    docs = documents(*rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    def stored():
+        return sum(f.stat().st_size for f in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*") if f.is_file())
+    before = stored()
+    got = {r.doc_id: r for r in katz.documents_katz_scores(spark, str(tmp_path)).collect()}
+    written = stored() - before
+    assert written < sum(len(text or "") for _, text in rows) / 4
+    grams = katz.text_ngrams(docs.select(docs.doc_id.alias("id"), "text"))
+    model = katz.train(grams.where("crc32(string(id)) % 7 <> 2"))
+    again = katz.score(grams, model).collect()
+    assert len(again) == len(got) == 301
+    assert all(r.score == pytest.approx(got[r.id].score) and r.n_known == got[r.id].n_known for r in again)
+
+
 def test_language_of_unseen_texts(documents):
     rng = random.Random(2)
     parts = {"en": "the and ing tion wh er on".split(), "fr": "eau eux ê le qui que oi".split(), "de": "ein ich ung ü sch der".split()}
